@@ -24,6 +24,11 @@ def publish_top_terms(spark: SparkSession, result: DataFrame, path: str) -> Data
     """Write ``(grp, term, n, rnk)`` and read it back with ``rnk`` renumbered
     from the file (ties were already broken by term)."""
     write_tsv(result.orderBy("grp", "rnk"), path, ["grp", "n", "term"], single_file=True)
+    return read_top_terms(spark, path)
+
+
+def read_top_terms(spark: SparkSession, path: str) -> DataFrame:
+    """A written top-k terms report as ``(grp, term, n, rnk)``."""
     back = read_tsv(spark, path, [("grp", "string"), ("n", "bigint"), ("term", "string")])
     w = Window.partitionBy("grp").orderBy(F.col("n").desc(), F.col("term").asc())
     return back.select("grp", "term", "n", F.row_number().over(w).cast("bigint").alias("rnk"))
@@ -33,6 +38,12 @@ def publish_ranked(spark: SparkSession, result: DataFrame, path: str,
                    metric: str, dtype: str, group: str = "grp") -> DataFrame:
     """Write ``metric<TAB>group`` in rank order to one file; read it back."""
     write_tsv(result, path, [metric, group], single_file=True)
+    return read_ranked(spark, path, metric, dtype, group)
+
+
+def read_ranked(spark: SparkSession, path: str, metric: str, dtype: str,
+                group: str = "grp") -> DataFrame:
+    """A written ranked metric report as ``(group, metric)``, in file order."""
     back = read_tsv(spark, path, [(metric, dtype), (group, "string")])
     return back.select(group, metric)
 

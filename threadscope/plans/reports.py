@@ -35,6 +35,14 @@ def ranked_metric(comments: DataFrame, metric: str, by: str) -> DataFrame:
     return rank_groups(agg.metric_by(comments, metric, by), "value")
 
 
+def rank_groups_by(comments: DataFrame, metric: str, by: str) -> DataFrame:
+    """``(grp, <metric>)`` ranked, the metric column keeping its own name and
+    type (``avg_score``, ``n_gilded``, ``gild_rate``, ``votes``)."""
+    if metric not in agg.METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose one of {sorted(agg.METRICS)}")
+    return rank_groups(agg.METRICS[metric](comments, by), metric)
+
+
 def top_authors(comments: DataFrame) -> DataFrame:
     return top_terms(comments, "author", "*")
 
