@@ -43,19 +43,21 @@ def token_array(c: Column | str) -> Column:
 def ngrams(tokens: Column | str, n: int) -> Column:
     """Array of the runs of ``n`` consecutive tokens, joined by single spaces.
 
-    A token array shorter than ``n`` gives an empty array (``sequence(1, 0)``
-    would count down, hence the guard).
+    Built from ``n`` shifted slices of the token array combined pairwise with
+    ``zip_with``, so each position costs O(n) and the token array itself is
+    referenced only outside the lambdas (never recomputed per position).  A
+    token array shorter than ``n`` gives an empty array.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     t = _col(tokens)
     if n == 1:
         return t
-    runs = F.transform(
-        F.sequence(F.lit(1), F.size(t) - (n - 1)),
-        lambda i: F.array_join(F.slice(t, i, n), " "),
-    )
-    return F.when(F.size(t) >= n, runs).otherwise(F.array().cast("array<string>"))
+    m = F.size(t) - (n - 1)
+    grams = F.slice(t, 1, m)
+    for k in range(1, n):
+        grams = F.zip_with(grams, F.slice(t, k + 1, m), lambda x, y: F.concat(x, F.lit(" "), y))
+    return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
 def body_title(c: Column | str) -> Column:

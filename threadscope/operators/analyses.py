@@ -352,6 +352,13 @@ def top_repeated_bodies(df: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("text", "n_ids", "n_authors", "n_subreddits", "rnk")
 
 
+def _one_order(x: str, y: str):
+    """Keep each unordered pair once: within a block both orders meet, so keep
+    ``x < y``; across blocks each pair meets once, in either order."""
+    return ((F.col("_bl") == F.col("_br")) & (F.col(x) < F.col(y))) | \
+        ((F.col("_bl") < F.col("_br")) & (F.col(x) != F.col(y)))
+
+
 def _blocked_pairs(items: DataFrame, key: str, item: str, block: int) -> DataFrame:
     """``(key, a, b)`` for every pair ``a < b`` of items sharing ``key``.
 
@@ -366,12 +373,12 @@ def _blocked_pairs(items: DataFrame, key: str, item: str, block: int) -> DataFra
     blocked = sized.select(key, item, nb.alias("_nb"),
                            F.pmod(F.xxhash64(item), nb).cast("int").alias("_blk"))
     # Left copy: every block pair (own block, other block >= own block).
-    left = blocked.select(key, F.col(item).alias("a"), F.col("_blk").alias("_bl"),
+    left = blocked.select(key, F.col(item).alias("x"), F.col("_blk").alias("_bl"),
                           F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_br"))
-    right = blocked.select(key, F.col(item).alias("b"), F.col("_blk").alias("_br"))
+    right = blocked.select(key, F.col(item).alias("y"), F.col("_blk").alias("_br"))
     return (left.join(right, [key, "_br"])
-            .filter(F.col("a") < F.col("b"))
-            .select(key, "a", "b"))
+            .filter(_one_order("x", "y"))
+            .select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
 
 def subreddit_author_overlap(df: DataFrame, block: int = 256) -> DataFrame:
@@ -417,11 +424,12 @@ def word_cooccurrence(df: DataFrame, k: int = 20, field: str = "body",
     nb = F.greatest(F.ceil(F.col("_m") / F.lit(block)), F.lit(1)).cast("int")
     blocked = items.select("_doc", "term", nb.alias("_nb"),
                            F.pmod(F.xxhash64("term"), nb).cast("int").alias("_blk"))
-    left = blocked.select("_doc", F.col("term").alias("w1"),
+    left = blocked.select("_doc", F.col("term").alias("x"), F.col("_blk").alias("_bl"),
                           F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_br"))
-    right = blocked.select("_doc", F.col("term").alias("w2"), F.col("_blk").alias("_br"))
-    pairs = (left.join(right, ["_doc", "_br"]).filter(F.col("w1") < F.col("w2"))
-             .groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")))
+    right = blocked.select("_doc", F.col("term").alias("y"), F.col("_blk").alias("_br"))
+    pairs = (left.join(right, ["_doc", "_br"]).filter(_one_order("x", "y"))
+             .groupBy(F.least("x", "y").alias("w1"), F.greatest("x", "y").alias("w2"))
+             .agg(F.count(F.lit(1)).alias("n")))
     ranked = top_overall(pairs, k, [F.col("n").desc(), F.col("w1").asc(), F.col("w2").asc()])
     return ranked.select("w1", "w2", "n", "rnk")
 
