@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,38 +20,39 @@ from pyspark.sql import functions as F
 from threadscope.functions.text import token_array
 from threadscope.operators.grouping import require_columns
 
-NUMERIC = ["score", "ups", "downs", "gilded", "length"]
-
-
 def held_out(id_col: str = "id"):
     """Rows kept out of training: ids ending in a decimal digit."""
     return F.substring(F.col(id_col), -1, 1).rlike("^[0-9]$")
 
 
 def controversy_features(df: DataFrame) -> DataFrame:
-    """``id``, ``label``, ``tokens`` and the numeric features of comments with
-    an id, body and controversiality."""
+    """``id``, ``label``, the distinct body tokens and vote features of
+    comments with an id, body and controversiality."""
     require_columns(df, "id", "body", "controversiality", "score", "ups", "downs", "gilded")
     kept = df.filter(F.col("id").isNotNull() & F.col("body").isNotNull()
                      & F.col("controversiality").isNotNull())
+    downs = F.coalesce(F.col("downs").cast("double"), F.lit(0.0))
     return kept.select(
         "id",
         (F.col("controversiality") > 0).cast("double").alias("label"),
-        token_array("body").alias("tokens"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC if c != "length"],
-        F.log1p(F.char_length("body").cast("double")).alias("length"),
+        F.array_distinct(token_array("body")).alias("tokens"),
+        # Down votes in buckets 0..13 (13 meaning 13 or more): the rate is not
+        # monotone in them, so each bucket gets its own weight.
+        F.least(F.greatest(downs, F.lit(0.0)), F.lit(13.0)).alias("downs_bucket"),
+        F.coalesce((F.col("score") < 0).cast("double"), F.lit(0.0)).alias("negative"),
     )
 
 
-def controversy_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
-    """Hashed token counts with IDF weights, plus numeric columns, into a
-    regularized logistic regression."""
+def controversy_pipeline(min_df: float = 3.0, reg: float = 0.003) -> Pipeline:
+    """Word presence (words found in at least ``min_df`` comments), one-hot
+    down-vote buckets and a negative-score flag into a ridge-regularized
+    logistic regression."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", *NUMERIC], outputCol="features"),
+        CountVectorizer(inputCol="tokens", outputCol="words", minDF=min_df, binary=True),
+        OneHotEncoder(inputCol="downs_bucket", outputCol="downs_vec"),
+        VectorAssembler(inputCols=["words", "downs_vec", "negative"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=50, standardization=True),
+                           elasticNetParam=0.0, maxIter=100, standardization=False),
     ])
 
 
