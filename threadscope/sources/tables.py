@@ -51,13 +51,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A large table already scans as thousands of splits and is returned as it
+    is.  A small one (a few files or row groups) can scan as fewer splits than
+    there are cores, leaving CPU-heavy work such as tokenizing on a few tasks;
+    it is then spread round-robin, a cheap shuffle of a small input.  Filters
+    and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return balanced(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_comments(spark: SparkSession, path: str) -> DataFrame:
     """The typed comment table (Parquet), columns in dump order."""
-    df = spark.read.parquet(path)
+    df = balanced(spark.read.parquet(path))
     missing = [c for c in COMMENT_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks comment columns {missing}")
