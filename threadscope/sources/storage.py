@@ -30,3 +30,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created itself in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
