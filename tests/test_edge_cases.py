@@ -180,3 +180,19 @@ def test_report_batch_resumes(spark, data_root, out_dir):
     assert os.path.exists(f"{out_dir}/votes_total/_SUCCESS")
     assert os.path.getmtime(f"{out_dir}/top_words") == stamp
     assert {r[0] for r in first} == set(reports.STANDARD_REPORTS)
+
+
+def test_report_batch_equals_single_reports(spark, data_root, out_dir):
+    from threadscope.plans import jobs
+    folder = f"{data_root}/odd"
+    got = Counter(tuple(r) for r in jobs.comments_of(spark, folder).transform(
+        lambda c: batch.report_batch(spark, c, jobs.acronyms_of(spark, folder), out_dir)).collect())
+    want = Counter()
+    for name, (kind, field, by, vocab) in reports.STANDARD_REPORTS.items():
+        result = batch.run_report(jobs.comments_of(spark, folder), name, jobs.acronyms_of(spark, folder))
+        for r in result.collect():
+            if kind == "terms":
+                want[(name, r.grp, r.term, r.rnk, float(r.n))] += 1
+            else:
+                want[(name, r.grp, None, None, float(r[field]))] += 1
+    assert got == want

@@ -10,6 +10,7 @@ from threadscope.functions.jsonfields import (
     JSON_BOOL,
     JSON_INT,
     JSON_STR,
+    extract_fields,
     json_bool,
     json_int,
     json_string,
@@ -25,6 +26,7 @@ __all__ = [
     "JSON_BOOL",
     "JSON_INT",
     "JSON_STR",
+    "extract_fields",
     "json_bool",
     "json_int",
     "json_string",
