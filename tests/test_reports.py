@@ -33,9 +33,11 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", REPORTS)
-def test_report_matches_sql(spark, sf001, job, sql, ordered):
-    got = norm(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
-    want = norm(duck(sf001).execute(getattr(reports, sql)).fetchall())
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, data_root, tables, job, sql, ordered):
+    folder = f"{data_root}/{tables}"
+    got = norm(tuple(r) for r in getattr(jobs, job)(spark, folder).collect())
+    want = norm(duck(folder).execute(getattr(reports, sql)).fetchall())
     if ordered:
         assert got == want
     else:

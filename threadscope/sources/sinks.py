@@ -30,9 +30,9 @@ def tsv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
 def write_tsv(df: DataFrame, path: str, columns: list[str], single_file: bool = False) -> None:
     """Replace ``path`` with tab-separated text of ``columns``.
 
-    ``single_file`` writes one file in the frame's order: the sort (if any)
-    still runs in parallel, and the sorted partitions are concatenated in
-    order by a final single task.
+    ``single_file`` writes one file in the frame's order: the sorted
+    partitions are concatenated in order by a final single writing task, so
+    use it for reports whose size is bounded by the number of groups.
     """
     lines = tsv_lines(df, columns)
     if single_file:
