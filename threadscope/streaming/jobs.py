@@ -20,6 +20,7 @@ from threadscope.operators.aggregates import vote_volume
 from threadscope.operators.ranking import top_k
 from threadscope.operators.upsert import latest_per_id
 from threadscope.sources.dumps import parse_lines
+from threadscope.sources.storage import list_dirs
 from threadscope.sources.tables import COMMENT_SCHEMA
 
 LINE_SCHEMA = T.StructType([
@@ -57,22 +58,39 @@ def word_counts_stream(comments: DataFrame) -> DataFrame:
     return kept.groupBy("grp", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _previous_batch(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """The newest batch folder under ``out_dir`` older than ``batch_id``."""
+    older = [int(n.split("=", 1)[1]) for n in list_dirs(spark, out_dir)
+             if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id]
+    return _batch_dir(out_dir, max(older)) if older else None
+
+
 def start_top_words(spark: SparkSession, source: str, checkpoint_dir: str, out_dir: str,
                     k: int = 10, max_files_per_trigger: int | None = None,
                     available_now: bool = True) -> StreamingQuery:
     """Keep the top ``k`` body words per subreddit up to date.
 
-    Running counts live in the query's state store (checkpointed); after each
-    batch the ranking is recomputed from the full counts and written as that
-    batch's output folder.  The newest complete folder is the current ranking.
+    Running counts live in the query's state store (checkpointed) and each
+    batch receives only the counts it changed (update mode).  Counts only
+    grow, so a term that is neither in a group's previous top ``k`` nor
+    changed in this batch cannot enter it: the new ranking is the top ``k`` of
+    the previous ranking and the changed counts, a set bounded by ``k`` per
+    group plus the batch's own changes.  Each batch writes its ranking as
+    its own folder; the newest folder is the current ranking, and a batch run
+    again after a failure rebuilds its folder from the same inputs.
     """
     counts = word_counts_stream(read_stream(spark, source, COMMENT_SCHEMA, max_files_per_trigger))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k(batch, k).select("grp", "term", "n", "rnk")
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        candidates = changed.select("grp", "term", "n")
+        prev = _previous_batch(spark, out_dir, batch_id)
+        if prev is not None:
+            candidates = candidates.unionByName(spark.read.parquet(prev).select("grp", "term", "n"))
+        latest = candidates.groupBy("grp", "term").agg(F.max("n").alias("n"))
+        ranked = top_k(latest, k).select("grp", "term", "n", "rnk")
         ranked.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint_dir, available_now)
 
 
@@ -185,7 +203,6 @@ def start_ingest_lines(spark: SparkSession, source: str, checkpoint_dir: str, ou
 
 def newest_batch(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows of the newest batch folder under ``out_dir``."""
-    from threadscope.sources.storage import list_dirs
     names = [n for n in list_dirs(spark, out_dir) if n.startswith("batch_id=")]
     if not names:
         raise ValueError(f"no batch output under {out_dir!r}")
