@@ -1,7 +1,7 @@
 """Write a report as tab-separated text and read it back as the job's result.
 
 Every job ends here: the result is materialized once into its output folder in
-the reference line layouts, and the returned DataFrame is that folder read back
+the standard line layouts, and the returned DataFrame is that folder read back
 with typed columns.  Callers that collect the result therefore read a finished
 report instead of recomputing the plan.
 
