@@ -11,10 +11,10 @@ ancestor's own pointer, doubling the distance covered.  A chain of length
 ``d`` is resolved in ``ceil(log2(d))`` rounds of one equi-join each, instead
 of ``d`` rounds of a level-by-level walk.  Rounds are capped by the node
 count, so loops (which never reach a root) end and get a NULL depth.  Each
-round's state is written once as Parquet below the shared checkpoint folder
-and read back, which cuts the lineage and lets a lost executor's work be
-re-read rather than recomputed from the first round; the previous round's
-folder is removed once the next one is written.
+round is computed once (persisted) and saved with a reliable
+``checkpoint()`` in the shared checkpoint folder, which cuts the lineage and
+lets a lost executor's work be re-read rather than recomputed from the first
+round.
 
 The join of a round is keyed by the ancestor pointer.  Many nodes may point to
 the same ancestor (a popular comment, a long thread); that side is the
@@ -26,40 +26,28 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.grouping import require_columns
 from threadscope.operators.ranking import top_overall
-from threadscope.session import fresh_output_dir
-from threadscope.sources.storage import delete_own, exists
+from threadscope.session import checkpoint_root
 
 NODE_FIELDS = ("parent_id", "link_id", "subreddit", "author", "created_utc")
 
 
-class _Rounds:
-    """Round states of one iterative job, each written once to a folder of
-    its own under the checkpoint root."""
-
-    def __init__(self, spark, job: str):
-        self.spark = spark
-        self.base = fresh_output_dir(spark, job)
-        self.n = 0
-
-    def cut(self, df: DataFrame, by_done: bool = False) -> str:
-        """Write one round's rows (split into ``done=true`` and ``done=false``
-        folders when ``by_done``) and return the round's folder."""
-        path = f"{self.base}/round-{self.n}"
-        writer = df.write.partitionBy("done") if by_done else df.write
-        writer.parquet(path)
-        self.n += 1
-        return path
-
-    def read(self, *paths: str) -> DataFrame:
-        return self.spark.read.parquet(*paths)
-
-    def drop(self, path: str) -> None:
-        delete_own(self.spark, path)
+def _cut(df: DataFrame) -> DataFrame:
+    """Save ``df`` as a reliable checkpoint in the shared checkpoint folder
+    (lineage cut).  It is persisted while the checkpoint is written, so the
+    round is computed once rather than once for the count and again for the
+    checkpoint files."""
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def thread_nodes(comments: DataFrame) -> DataFrame:
@@ -76,22 +64,13 @@ def _max_rounds(n_nodes: int) -> int:
     return max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1
 
 
-_STATE = ["name", "link_id", "root", "depth", "anc", "dist"]
-
-
 def thread_positions(nodes: DataFrame) -> DataFrame:
     """``(name, link_id, root, depth)`` for every node.
 
     ``depth`` is 0 when ``parent_id = link_id``, else the parent's depth plus
     one; ``root`` is the depth-0 ancestor.  Both are NULL when the chain of
     parents reaches a missing parent or loops.
-
-    A node is written once when it becomes final (resolved, or known to have
-    no root); only pending nodes are carried into the next round, so the
-    rows a round writes shrink as chains resolve.  Whether anything is still
-    pending is a file-system check on the round's ``done=false`` folder.
     """
-    spark = nodes.sparkSession
     top = F.col("parent_id") == F.col("link_id")
     state = nodes.select(
         "name",
@@ -104,27 +83,19 @@ def thread_positions(nodes: DataFrame) -> DataFrame:
         # A top-level comment, or a missing link, is final from the start.
         F.when(top | F.col("parent_id").isNull(), F.lit(True)).otherwise(F.lit(False)).alias("done"),
     )
-    rounds = _Rounds(spark, "thread_positions")
-    path = rounds.cut(state, by_done=True)
-    finished = [f"{path}/done=true"] if exists(spark, f"{path}/done=true") else []
-    pending_path = f"{path}/done=false"
-    n_nodes = nodes.count()
+    state = _cut(state)
+    n_nodes = state.count()
     for _ in range(_max_rounds(n_nodes)):
-        if not exists(spark, pending_path):
+        pending = state.filter(~F.col("done"))
+        if pending.isEmpty():
             break
-        pending = rounds.read(pending_path).select(*_STATE)
-        known = [rounds.read(*finished).select(*_STATE)] if finished else []
-        every = pending
-        for k in known:
-            every = every.unionByName(k)
-        target = every.select(F.col("name").alias("anc"), F.col("root").alias("a_root"),
+        target = state.select(F.col("name").alias("anc"), F.col("root").alias("a_root"),
                               F.col("depth").alias("a_depth"), F.col("anc").alias("a_anc"),
-                              F.col("dist").alias("a_dist"), F.lit(True).alias("a_found"))
+                              F.col("dist").alias("a_dist"), F.col("done").alias("a_done"),
+                              F.lit(True).alias("a_found"))
         stepped = pending.join(target, "anc", "left")
-        resolved = F.col("a_depth").isNotNull()
-        # Dead ends: the ancestor is missing, or is final without a root
-        # (final nodes carry no pointer).
-        dead = F.col("a_found").isNull() | (F.col("a_depth").isNull() & F.col("a_anc").isNull())
+        resolved = F.col("a_found") & F.col("a_depth").isNotNull()
+        dead = F.col("a_found").isNull() | (F.col("a_done") & F.col("a_depth").isNull())
         advanced = stepped.select(
             "name", "link_id",
             F.when(resolved, F.col("a_root")).alias("root"),
@@ -134,20 +105,11 @@ def thread_positions(nodes: DataFrame) -> DataFrame:
              .otherwise(F.col("dist") + F.col("a_dist")).cast("bigint").alias("dist"),
             (resolved | dead).alias("done"),
         )
-        path = rounds.cut(advanced, by_done=True)
-        rounds.drop(pending_path)
-        if exists(spark, f"{path}/done=true"):
-            finished.append(f"{path}/done=true")
-        pending_path = f"{path}/done=false"
-    parts = finished + ([pending_path] if exists(spark, pending_path) else [])
-    if not parts:
-        return nodes.select("name", "link_id", F.lit(None).cast("string").alias("root"),
-                            F.lit(None).cast("bigint").alias("depth")).limit(0)
-    out = rounds.read(*parts).select(*_STATE)
-    # Nodes still pending when the rounds run out sit on loops: no root.
-    return out.select("name", "link_id",
-                      F.when(F.col("anc").isNull(), F.col("root")).alias("root"),
-                      F.when(F.col("anc").isNull(), F.col("depth")).alias("depth"))
+        # The union adds the two inputs' partitions; merge them back so the
+        # partition count stays flat across rounds.
+        width = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        state = _cut(state.filter(F.col("done")).unionByName(advanced).coalesce(width))
+    return state.select("name", "link_id", "root", "depth")
 
 
 def positioned_nodes(nodes: DataFrame) -> DataFrame:
@@ -171,10 +133,8 @@ def subtree_sizes(positioned: DataFrame) -> DataFrame:
     state = valid.select("name", "depth", parent.alias("jump"))
     children = (state.filter(F.col("jump").isNotNull())
                 .groupBy(F.col("jump").alias("name")).agg(F.count(F.lit(1)).alias("c")))
-    rounds = _Rounds(positioned.sparkSession, "subtree_sizes")
-    path = rounds.cut(state.join(children, "name", "left")
-                      .select("name", "depth", "jump", F.coalesce("c", F.lit(0)).alias("desc")))
-    state = rounds.read(path)
+    state = _cut(state.join(children, "name", "left")
+                 .select("name", "depth", "jump", F.coalesce("c", F.lit(0)).alias("desc")))
     deepest = state.agg(F.max("depth")).first()[0] or 0
     # After round k every node counts its descendants up to distance 2^(k+1).
     for _ in range(max(0, math.ceil(math.log2(deepest)) if deepest > 1 else 0)):
@@ -182,14 +142,11 @@ def subtree_sizes(positioned: DataFrame) -> DataFrame:
                   .groupBy(F.col("jump").alias("name"))
                   .agg(F.sum("desc").alias("gain")))
         nxt = state.select(F.col("name").alias("jump"), F.col("jump").alias("next_jump"))
-        new_path = rounds.cut(
+        state = _cut(
             state.join(gained, "name", "left")
             .join(nxt, "jump", "left")
             .select("name", "depth", F.col("next_jump").alias("jump"),
                     (F.col("desc") + F.coalesce("gain", F.lit(0))).alias("desc")))
-        rounds.drop(path)
-        path = new_path
-        state = rounds.read(path)
     return state.select("name", "depth", (F.col("desc") + 1).cast("bigint").alias("subtree_size"))
 
 
