@@ -104,8 +104,8 @@ def measure_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "sour
 
 
 def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"),
-                  reach: float = 3.0) -> DataFrame:
-    """``docs`` without its text, with ``COUNTS``, the measures, ``base_failed``
+                  reach: float = 3.0, keep_text: bool = False) -> DataFrame:
+    """``docs``, without its text unless ``keep_text``, with ``COUNTS``, the measures, ``base_failed``
     and ``kept``.
 
     A text fails the base rule with fewer than 50 words or when over half of its
@@ -114,7 +114,7 @@ def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] =
     an empty result.  Columns of ``docs`` with the names of results are replaced.
     """
     own = {*COUNTS, *MEASURES, *(f"max_{m}" for m in MEASURES), "base_failed", "kept", "counts"}
-    carried = [c for c in docs.columns if c != text and c not in own]
+    carried = [c for c in docs.columns if (keep_text or c != text) and c not in own]
     counted = docs.select(*carried, text_counts(docs[text]).alias("counts")).select(*carried, "counts.*")
     measured = written(counted.select("*", *[
         F.when(F.col(b) > 0, F.col(a) / F.col(b)).alias(m) for m, (a, b, _) in MEASURES.items()]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import archives, chat, language, neighbours, packing, quality, toxicity
+from threadscope.llm import archives, chat, jaccard, language, mixing, neighbours, packing, quality, toxicity
 from threadscope.llm.bpe import Tokenizer
 from threadscope.llm.tables import corpus_table
 from threadscope.session import fresh_output_dir
@@ -77,3 +77,17 @@ def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format all conversations and return what their formatted text reads back as."""
     return chat.read_back(chat.format_conversations(conversations))
+
+
+def run_near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return jaccard.near_duplicate_classes(corpus_table(spark, tables_dir, "documents"))
+
+
+def run_source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate of every document that brings the languages to tempered token shares;
+    the documents of the labels table are the labelled ones."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    labelled = docs.join(corpus_table(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    mixed = mixing.mix_documents(docs, labelled)
+    return mixed.select("doc_id", "source", "tokens", "shares", "rate", "copies")
