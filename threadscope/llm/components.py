@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from threadscope.llm.tables import written
 
 
+def print_of(edges: DataFrame) -> tuple:
+    """Number and hash sums of distinct links; equal for equal sets of links."""
+    return tuple(edges.agg(F.count("a"), *[
+        F.sum(F.xxhash64(F.lit(seed), "a", "b").cast("decimal(38,0)")) for seed in (1, 2)]).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named
     after its smallest node.
@@ -28,8 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(joined.select("a", F.col("m").alias("b"))).filter("a != b").distinct())
         following = written(small, "component_links")
-        if following.exceptAll(current).isEmpty() and current.exceptAll(following).isEmpty():
-            break
+        before, after = print_of(current), print_of(following)
         current = following
+        if before == after:
+            break
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         current.select("b", F.col("b")).distinct())
