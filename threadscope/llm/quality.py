@@ -83,7 +83,9 @@ def measure_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "sour
     def limits(df: DataFrame, prefix: str) -> DataFrame:
         def limit(m: str) -> Column:
             q = [F.kll_sketch_get_quantile_double(m, F.lit(x)) for x in (0.25, 0.75)]
-            return q[1] + reach * F.greatest(q[1] - q[0], F.lit(MEASURES[m][2]))
+            # A group without any word has empty sketches, which have no quantiles.
+            return F.when(F.kll_sketch_get_n_double(m) > 0,
+                          q[1] + reach * F.greatest(q[1] - q[0], F.lit(MEASURES[m][2])))
         keys = [c for c in df.columns if c in groups]
         return df.select(*keys, F.col("n").alias(f"{prefix}_n"),
                          *[F.coalesce(limit(m), F.lit(0.0)).alias(f"{prefix}_{m}") for m in MEASURES])

@@ -99,6 +99,8 @@ def explaining_words(bags: list[list[str]], clean: Counter, n_clean: int, needed
     A word must occur in so many toxic texts that, among all words, hardly one
     would do so by chance.
     """
+    if not bags:
+        return []
     holders = defaultdict(set)
     for i, bag in enumerate(bags):
         for w in bag:
