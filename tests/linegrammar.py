@@ -6,7 +6,7 @@ import json
 import math
 import re
 
-_INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
+_INT_TEXT = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 def _no_repeats(pairs):

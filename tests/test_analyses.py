@@ -8,7 +8,7 @@ from threadscope.plans import analysis_sql as sql
 from threadscope.plans import dump_jobs as dj
 from threadscope.plans import thread_jobs as tj
 
-from conftest import duck, rows_of, same_rows
+from tablecheck import duck, rows_of, same_rows
 
 CASES = [
     (aj.run_top_bigrams, sql.TOP_BIGRAMS_SQL),

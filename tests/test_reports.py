@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from threadscope.plans import jobs, reports
 from threadscope.sources.tables import COMMENT_SCHEMA
 
-from conftest import duck, norm
+from tablecheck import duck, norm
 
 REPORTS = [
     ("run_top_words_by_subreddit", "TOP_WORDS_BY_SUBREDDIT_SQL", False),

@@ -48,8 +48,8 @@ def is_gilded(gilded: str = "gilded"):
 
 
 def vote_volume(ups: str = "ups", downs: str = "downs"):
-    """``ups + downs`` in 64 bits; NULL when either is NULL."""
-    return F.col(ups).cast("bigint") + F.col(downs).cast("bigint")
+    """``ups + downs`` in 64 bits; NULL when either is NULL or the sum is out of range."""
+    return F.try_add(F.col(ups).cast("bigint"), F.col(downs).cast("bigint"))
 
 
 def average_score(df: DataFrame, by: str, score: str = "score") -> DataFrame:

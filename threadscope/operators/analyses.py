@@ -11,6 +11,8 @@ value)`` pairs, which Spark spreads over the cluster by both columns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,21 @@ from threadscope.operators.ranking import top_k, top_overall
 TOP_K = 10
 
 
+def utc_date(seconds: str) -> Column:
+    """The UTC day of epoch seconds, whatever the session's time zone; NULL
+    outside the years 1 to 9999."""
+    t = F.col(seconds).cast("bigint")
+    days = F.when(t.between(-62135596800, 253402300799), F.floor(t / 86400).cast("int"))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def ngram_counts(df: DataFrame, field: str, n: int, by: str) -> DataFrame:
     """``(grp, term, n)``: occurrences of each run of ``n`` tokens of ``field``."""
     require_columns(df, field)
     needed = [field] if by in ("*", field) else [field, by]
     grouped = with_group(df.select(*needed), by)
-    grams = grouped.select("grp", F.explode(ngrams(token_array(field), n)).alias("term"))
+    tokens = grouped.select("grp", token_array(field).alias("tokens"))  # once per text
+    grams = tokens.select("grp", F.explode(ngrams(F.col("tokens"), n)).alias("term"))
     return grams.groupBy("grp", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -102,22 +113,27 @@ def keyword_score(df: DataFrame, keyword: str = "AMAZING!", by: str = "subreddit
         F.count(F.lit(1)).alias("n"), F.avg(F.col("score").cast("double")).alias("avg_score"))
 
 
-def title_keyword_score(df: DataFrame, keywords: list[str]) -> DataFrame:
+def title_keyword_score(df: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(keyword, has_keyword, n, avg_score)`` over comment titles (first
-    lines) for each phrase of a small, size-checked list.
+    lines) for each phrase in column ``term`` of ``keywords``.
 
-    Each row is tested against every phrase in one pass: the phrases become an
-    array literal that is exploded per row, so the table is scanned once.
+    Only titles that hold a phrase are joined with it; the others follow from
+    the totals of all titles.
     """
     require_columns(df, "body", "score")
-    if not keywords:
-        return df.sparkSession.createDataFrame(
-            [], "keyword string, has_keyword boolean, n bigint, avg_score double")
-    kept = df.filter(F.col("body").isNotNull() & F.col("score").isNotNull())
-    titled = kept.select(body_title("body").alias("title"), "score",
-                         F.explode(F.array(*[F.lit(k) for k in keywords])).alias("keyword"))
-    return titled.groupBy("keyword", F.col("title").contains(F.col("keyword")).alias("has_keyword")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("score").cast("double")).alias("avg_score"))
+    phrases = keywords.select(F.col("term").alias("keyword")).filter("keyword is not null").distinct()
+    titled = (df.filter(F.col("body").isNotNull() & F.col("score").isNotNull())
+              .select(body_title("body").alias("title"), F.col("score").cast("decimal(38,0)").alias("score")))
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")]
+    found = titled.join(phrases, F.col("title").contains(F.col("keyword"))).groupBy("keyword").agg(*sums)
+    total = titled.agg(F.count(F.lit(1)).alias("all_n"), F.sum("score").alias("all_s"))  # one row
+    both = phrases.join(found, "keyword", "left").join(F.broadcast(total))
+    n, s = F.coalesce("n", F.lit(0)), F.coalesce("s", F.lit(0))
+    sides = F.array(F.struct(F.lit(True).alias("has_keyword"), n.alias("n"), s.alias("s")),
+                    F.struct(F.lit(False).alias("has_keyword"), (F.col("all_n") - n).alias("n"),
+                             (F.col("all_s") - s).alias("s")))
+    return (both.select("keyword", F.inline(sides)).filter("n > 0")
+            .select("keyword", "has_keyword", "n", (F.col("s").cast("double") / F.col("n")).alias("avg_score")))
 
 
 def distinct_authors(df: DataFrame, by: str = "subreddit") -> DataFrame:
@@ -156,27 +172,18 @@ def approx_score_quantiles(df: DataFrame, by: str = "subreddit",
 
 
 def approx_top_terms(df: DataFrame, field: str = "body", k: int = TOP_K,
-                     sample_fraction: float = 1.0, seed: int = 17) -> DataFrame:
-    """``(term, n_est, rnk)``: the ``k`` most frequent tokens, with bounded
-    memory per task.
-
-    Every task pre-aggregates its own tokens (a hash map bounded by the
-    vocabulary of its split, not the corpus), the partial counts are shuffled
-    by term and summed, and the final top ``k`` is a partial top-k per task
-    followed by a merge of at most ``k`` rows per task.  With
-    ``sample_fraction`` below 1 only a Bernoulli sample of comments is
-    tokenized and counts are scaled back; the default reads every comment,
-    so the estimate is exact.
+                     items_tracked: int = 1 << 16) -> DataFrame:
+    """``(term, n_est, rnk)``: estimates of the ``k`` most frequent tokens from
+    one pass with a frequent-items sketch.
+
+    Sketches hold at most ``items_tracked`` terms and are merged across tasks.  A
+    count is off by a few of the tokens' ``1 / items_tracked`` at most.
     """
     require_columns(df, field)
-    src = df.select(field)
-    if sample_fraction < 1.0:
-        src = src.sample(False, sample_fraction, seed)
-    counts = (src.select(F.explode(token_array(field)).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("c")))
-    est = F.round(F.col("c") / F.lit(sample_fraction)).cast("bigint")
-    ranked = top_overall(counts.select("term", est.alias("n_est")), k,
-                         [F.col("n_est").desc(), F.col("term").asc()])
+    terms = df.select(F.explode(token_array(field)).alias("term"))
+    sketch = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(items_tracked)})").alias("top"))
+    found = sketch.select(F.inline("top")).toDF("term", "n_est")
+    ranked = top_overall(found, k, [F.col("n_est").desc(), F.col("term").asc()])
     return ranked.select("term", "n_est", "rnk")
 
 
@@ -185,18 +192,18 @@ def sample_per_group(df: DataFrame, k: int = 100, by: str = "subreddit", seed: i
                      ) -> DataFrame:
     """Up to ``k`` rows per group, uniformly without replacement.
 
-    Each row draws a seeded random key from its own content and position
-    (``rand(seed)`` is fixed per partition layout, so the draw repeats for the
-    same input and seed); the ``k`` smallest keys per group are kept.  The
-    filter on ``row_number`` is planned as a partial ``WindowGroupLimit`` in
-    every task, so a group holding a third of all rows still ships at most
-    ``k`` rows per task.
+    A row's key is a seeded hash of its content and, for repeated rows, the
+    number of the copy, so the same rows are drawn however the table is
+    partitioned.  The ``k`` smallest keys per group are kept, which tasks do
+    among their own rows before the shuffle.
     """
     require_columns(df, *columns)
     kept = with_group(df, by).select("grp", *columns)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns], F.monotonically_increasing_id())
-    w = Window.partitionBy("grp").orderBy("_key")
-    return (kept.withColumn("_key", key)
+    copies = (kept.groupBy("grp", *columns).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns], "_copy")
+    w = Window.partitionBy("grp").orderBy("_key", *columns)
+    return (copies.withColumn("_key", key)
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") <= k)
             .select(*columns))
@@ -290,7 +297,7 @@ def monthly_activity(df: DataFrame, by: str = "subreddit") -> DataFrame:
     in UTC."""
     require_columns(df, "created_utc", "author", "score")
     kept = with_group(df.filter(F.col("created_utc").isNotNull()), by)
-    month = F.date_format(F.timestamp_seconds("created_utc"), "yyyy-MM")
+    month = F.date_format(utc_date("created_utc"), "yyyy-MM")
     return kept.groupBy("grp", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.countDistinct("author").cast("bigint").alias("n_authors"),
@@ -334,22 +341,19 @@ def top_repeated_bodies(df: DataFrame, k: int = 20) -> DataFrame:
     texts used by the most distinct comment ids.
 
     Rows sharing an id count once per text.  Texts are compared through their
-    normalized form; three distinct counts per text are exact aggregations
-    over distinct pairs, then a partial top-k in every task keeps the final
-    merge at ``k`` rows per task.
+    normalized form.  Authors and subreddits are counted for the ``k`` texts alone.
     """
     require_columns(df, "id", "body", "author", "subreddit")
     text = F.array_join(token_array("body"), " ")
     t = (df.filter(F.col("body").isNotNull())
          .select(text.alias("text"), "id", "author", "subreddit")
          .filter((F.col("text") != "") & ~F.col("text").isin("deleted", "removed")))
-    per_text = t.groupBy("text").agg(
-        F.countDistinct("id").cast("bigint").alias("n_ids"),
+    ids = t.groupBy("text").agg(F.countDistinct("id").cast("bigint").alias("n_ids"))
+    ranked = top_overall(ids, k, [F.col("n_ids").desc(), F.col("text").asc()])
+    users = t.join(F.broadcast(ranked.select("text")), "text").groupBy("text").agg(  # k texts
         F.countDistinct("author").cast("bigint").alias("n_authors"),
-        F.countDistinct("subreddit").cast("bigint").alias("n_subreddits"),
-    )
-    ranked = top_overall(per_text, k, [F.col("n_ids").desc(), F.col("text").asc()])
-    return ranked.select("text", "n_ids", "n_authors", "n_subreddits", "rnk")
+        F.countDistinct("subreddit").cast("bigint").alias("n_subreddits"))
+    return ranked.join(users, "text").select("text", "n_ids", "n_authors", "n_subreddits", "rnk")
 
 
 def _one_order(x: str, y: str):
@@ -372,11 +376,12 @@ def _blocked_pairs(items: DataFrame, key: str, item: str, block: int) -> DataFra
     nb = F.greatest(F.ceil(F.col("_m") / F.lit(block)), F.lit(1)).cast("int")
     blocked = sized.select(key, item, nb.alias("_nb"),
                            F.pmod(F.xxhash64(item), nb).cast("int").alias("_blk"))
-    # Left copy: every block pair (own block, other block >= own block).
+    # Both sides are copied into every pair of blocks that they take part in.
     left = blocked.select(key, F.col(item).alias("x"), F.col("_blk").alias("_bl"),
                           F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_br"))
-    right = blocked.select(key, F.col(item).alias("y"), F.col("_blk").alias("_br"))
-    return (left.join(right, [key, "_br"])
+    right = blocked.select(key, F.col(item).alias("y"), F.col("_blk").alias("_br"),
+                           F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bl"))
+    return (left.join(right, [key, "_bl", "_br"])
             .filter(_one_order("x", "y"))
             .select(key, F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
@@ -404,34 +409,40 @@ def subreddit_author_overlap(df: DataFrame, block: int = 256) -> DataFrame:
     return out.select("sub_a", "sub_b", "shared", (F.col("shared") / union).alias("jaccard"))
 
 
-def word_cooccurrence(df: DataFrame, k: int = 20, field: str = "body",
-                      block: int = 64) -> DataFrame:
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """``(w1, w2, n)`` from sorted ``terms``: texts that hold both words."""
+    pairs = F.flatten(F.transform("terms", lambda x, i: F.transform(
+        F.slice("terms", i + 2, F.size("terms")), lambda y: F.struct(x.alias("w1"), y.alias("w2")))))
+    return (texts.filter(F.size("terms") > 1).select(F.inline(pairs))
+            .groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")))
+
+
+def word_cooccurrence(df: DataFrame, k: int = 20, field: str = "body") -> DataFrame:
     """``(w1, w2, n, rnk)``: the ``k`` word pairs found together in the most
     comments.
 
-    Each comment's distinct tokens are paired in blocks keyed by a generated
-    comment key, so a very long comment is split over many tasks
-    (``block * block`` pairs per task at most); pair counts are aggregated
-    partially and the top ``k`` is a per-task partial top-k.
+    The pairs of the few commonest words are counted first.  Their ``k``-th count
+    is a lower bound, and words in fewer comments than that cannot be in the
+    result, so only the remaining words are paired, within each comment.
     """
     require_columns(df, field)
     docs = (df.filter(F.col(field).isNotNull())
-            .select(F.monotonically_increasing_id().alias("_doc"),
-                    F.array_distinct(token_array(field)).alias("terms"))
-            .filter(F.size("terms") >= 2))
-    items = docs.select("_doc", F.explode("terms").alias("term"),
-                        F.size("terms").alias("_m"))
-    nb = F.greatest(F.ceil(F.col("_m") / F.lit(block)), F.lit(1)).cast("int")
-    blocked = items.select("_doc", "term", nb.alias("_nb"),
-                           F.pmod(F.xxhash64("term"), nb).cast("int").alias("_blk"))
-    left = blocked.select("_doc", F.col("term").alias("x"), F.col("_blk").alias("_bl"),
-                          F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_br"))
-    right = blocked.select("_doc", F.col("term").alias("y"), F.col("_blk").alias("_br"))
-    pairs = (left.join(right, ["_doc", "_br"]).filter(_one_order("x", "y"))
-             .groupBy(F.least("x", "y").alias("w1"), F.greatest("x", "y").alias("w2"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    ranked = top_overall(pairs, k, [F.col("n").desc(), F.col("w1").asc(), F.col("w2").asc()])
-    return ranked.select("w1", "w2", "n", "rnk")
+            .select(F.array_sort(F.array_distinct(token_array(field))).alias("terms")))
+    found_in = docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+    def among(words: list[str]) -> DataFrame:
+        chosen = F.lit(words) if words else F.array().cast("array<string>")
+        return _pair_counts(docs.select(F.array_sort(F.array_intersect("terms", chosen)).alias("terms")))
+
+    order = [F.col("n").desc(), F.col("w1").asc(), F.col("w2").asc()]
+    few = math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)  # words with at least k pairs
+    common = [r[0] for r in found_in.orderBy(F.desc("df"), "term").limit(few).collect()]
+    known = [r["n"] for r in among(common).orderBy(*order).limit(k).collect()]
+    least = known[-1] if len(known) == k else 1
+    # Every such word is in at least ``least`` comments, which bounds their number
+    # by the words of all comments over that count.
+    words = [r[0] for r in found_in.filter(F.col("df") >= least).select("term").collect()]
+    return top_overall(among(words), k, order).select("w1", "w2", "n", "rnk")
 
 
 def score_drift(df: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 Features are built by Spark ML transformers from the normalized body tokens
 (the same tokenizer as every word report) plus a few numeric columns.  Both
 training and scoring are distributed; the only data that reaches the driver
-is the model itself (a bounded vector of weights and, for the per-word model,
-a vocabulary capped at ``vocab_size`` terms).
+is the classifier itself, a vector of fixed length.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +35,20 @@ def controversy_features(df: DataFrame) -> DataFrame:
         "id",
         (F.col("controversiality") > 0).cast("double").alias("label"),
         F.array_distinct(token_array("body")).alias("tokens"),
-        # Down votes in buckets 0..13 (13 meaning 13 or more): the rate is not
-        # monotone in them, so each bucket gets its own weight.
-        F.least(F.greatest(downs, F.lit(0.0)), F.lit(13.0)).alias("downs_bucket"),
+        downs.alias("downs"),
         F.coalesce((F.col("score") < 0).cast("double"), F.lit(0.0)).alias("negative"),
     )
 
 
 def controversy_pipeline(min_df: float = 3.0, reg: float = 0.003) -> Pipeline:
-    """Word presence (words found in at least ``min_df`` comments), one-hot
-    down-vote buckets and a negative-score flag into a ridge-regularized
-    logistic regression."""
+    """Word presence (hashed words found in at least ``min_df`` comments),
+    down-vote ranges and a negative-score flag into a ridge-regularized logistic
+    regression.  The rate does not rise evenly with down votes, so each range,
+    cut at quantiles of the training rows, has its own weight."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="words", minDF=min_df, binary=True),
+        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=1 << 20, binary=True),
+        IDF(inputCol="hashed", outputCol="words", minDocFreq=int(min_df)),
+        QuantileDiscretizer(inputCol="downs", outputCol="downs_bucket", numBuckets=16, handleInvalid="keep"),
         OneHotEncoder(inputCol="downs_bucket", outputCol="downs_vec"),
         VectorAssembler(inputCols=["words", "downs_vec", "negative"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
@@ -76,38 +76,31 @@ def score_controversy(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select("id", vector_to_array("probability")[1].alias("p_controversial"))
 
 
-def gild_term_effects(df: DataFrame, vocab_size: int = 20_000, min_df: int = 50,
-                      reg: float = 0.001) -> DataFrame:
-    """Per-word effect on the chance of being gilded, controlling for
-    subreddit and length.
+def gild_term_effects(df: DataFrame) -> DataFrame:
+    """``(term, n_comments, n_gilded, odds_ratio, coefficient)`` for every word:
+    how much likelier comments with the word are gilded than comments without
+    it in the same subreddit and of about the same length.
 
-    A logistic regression of ``gilded > 0`` on word presence (the
-    ``vocab_size`` most frequent words found in at least ``min_df`` comments),
-    one-hot subreddit and log body length.  Returns ``(term, n_comments,
-    coefficient, odds_ratio)``: the coefficient is the change in log-odds of
-    being gilded when the word is present, other features held fixed.
+    Comments are counted per subreddit and length band (doubling lengths), with
+    and without the word, and the bands' tables are combined into one
+    Mantel-Haenszel odds ratio per word; ``coefficient`` is its logarithm.  Both are
+    NULL where no band holds both sides.
     """
     require_columns(df, "body", "gilded", "subreddit")
     kept = df.filter(F.col("body").isNotNull() & F.col("gilded").isNotNull()).select(
-        (F.col("gilded") > 0).cast("double").alias("label"),
-        F.array_distinct(token_array("body")).alias("tokens"),
-        F.concat(F.lit("r/"), F.coalesce(F.col("subreddit"), F.lit(""))).alias("subreddit"),
-        F.log1p(F.char_length("body").cast("double")).alias("length"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="words", vocabSize=vocab_size,
-                         minDF=float(min_df), binary=True)
-    pipeline = Pipeline(stages=[
-        cv,
-        StringIndexer(inputCol="subreddit", outputCol="sub_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCol="sub_idx", outputCol="sub_vec"),
-        VectorAssembler(inputCols=["words", "sub_vec", "length"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
-    ])
-    model = pipeline.fit(kept)
-    vocab = model.stages[0].vocabulary
-    coefs = model.stages[-1].coefficients.toArray()[: len(vocab)].tolist()
-    spark = df.sparkSession
-    effects = spark.createDataFrame(list(zip(vocab, coefs)), "term string, coefficient double")
-    doc_freq = (kept.select(F.explode("tokens").alias("term")).groupBy("term")
-                .agg(F.count(F.lit(1)).alias("n_comments")))
-    return (effects.join(doc_freq, "term")
-            .select("term", "n_comments", "coefficient", F.exp("coefficient").alias("odds_ratio")))
+        F.coalesce("subreddit", F.lit("")).alias("subreddit"),
+        F.floor(F.log2(F.char_length("body") + F.lit(1.0))).alias("band"),
+        (F.col("gilded") > 0).cast("long").alias("g"),
+        F.array_distinct(token_array("body")).alias("tokens"))
+    band = ["subreddit", "band"]
+    totals = kept.groupBy(*band).agg(F.count(F.lit(1)).alias("all_n"), F.sum("g").alias("all_g"))
+    words = (kept.select(*band, "g", F.explode("tokens").alias("term")).groupBy("term", *band)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("g").alias("g")))
+    with_plain, without_gilded = F.col("n") - F.col("g"), F.col("all_g") - F.col("g")
+    without_plain = F.col("all_n") - F.col("n") - without_gilded
+    sums = words.join(totals, band).groupBy("term").agg(
+        F.sum("n").alias("n_comments"), F.sum("g").alias("n_gilded"),
+        F.sum(F.col("g") * without_plain / F.col("all_n")).alias("up"),
+        F.sum(with_plain * without_gilded / F.col("all_n")).alias("down"))
+    ratio = F.when((F.col("up") > 0) & (F.col("down") > 0), F.col("up") / F.col("down"))
+    return sums.select("term", "n_comments", "n_gilded", ratio.alias("odds_ratio"), F.log(ratio).alias("coefficient"))

@@ -9,12 +9,11 @@ Both tree walks use *pointer doubling*: every node keeps a pointer to an
 ancestor and the distance to it, and each round replaces the pointer by the
 ancestor's own pointer, doubling the distance covered.  A chain of length
 ``d`` is resolved in ``ceil(log2(d))`` rounds of one equi-join each, instead
-of ``d`` rounds of a level-by-level walk.  Rounds are capped by the node
-count, so loops (which never reach a root) end and get a NULL depth.  Each
-round is computed once (persisted) and saved with a reliable
-``checkpoint()`` in the shared checkpoint folder, which cuts the lineage and
-lets a lost executor's work be re-read rather than recomputed from the first
-round.
+of ``d`` rounds of a level-by-level walk.  A round carries only the nodes that
+are still open, and the first round that finishes none leaves only loops, which
+get a NULL depth.  Each round is computed once (persisted) and saved with a
+reliable ``checkpoint()`` in the shared checkpoint folder, which cuts the
+lineage and lets a lost executor's work be re-read rather than recomputed.
 
 The join of a round is keyed by the ancestor pointer.  Many nodes may point to
 the same ancestor (a popular comment, a long thread); that side is the
@@ -25,6 +24,7 @@ build side holds one row per node.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -60,10 +60,6 @@ def thread_nodes(comments: DataFrame) -> DataFrame:
             .agg(*[F.min(c).alias(c) for c in NODE_FIELDS]))
 
 
-def _max_rounds(n_nodes: int) -> int:
-    return max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1
-
-
 def thread_positions(nodes: DataFrame) -> DataFrame:
     """``(name, link_id, root, depth)`` for every node.
 
@@ -83,33 +79,33 @@ def thread_positions(nodes: DataFrame) -> DataFrame:
         # A top-level comment, or a missing link, is final from the start.
         F.when(top | F.col("parent_id").isNull(), F.lit(True)).otherwise(F.lit(False)).alias("done"),
     )
-    state = _cut(state)
-    n_nodes = state.count()
-    for _ in range(_max_rounds(n_nodes)):
-        pending = state.filter(~F.col("done"))
-        if pending.isEmpty():
-            break
-        target = state.select(F.col("name").alias("anc"), F.col("root").alias("a_root"),
+    pending = _cut(state)
+    finished = [pending.filter("done")]
+    pending = pending.filter("not done")
+    while not pending.isEmpty():
+        known = reduce(DataFrame.unionByName, finished, pending)
+        target = known.select(F.col("name").alias("anc"), F.col("root").alias("a_root"),
                               F.col("depth").alias("a_depth"), F.col("anc").alias("a_anc"),
                               F.col("dist").alias("a_dist"), F.col("done").alias("a_done"),
                               F.lit(True).alias("a_found"))
         stepped = pending.join(target, "anc", "left")
         resolved = F.col("a_found") & F.col("a_depth").isNotNull()
         dead = F.col("a_found").isNull() | (F.col("a_done") & F.col("a_depth").isNull())
-        advanced = stepped.select(
+        advanced = _cut(stepped.select(
             "name", "link_id",
             F.when(resolved, F.col("a_root")).alias("root"),
             F.when(resolved, F.col("dist") + F.col("a_depth")).alias("depth"),
             F.when(resolved | dead, F.lit(None)).otherwise(F.col("a_anc")).alias("anc"),
             F.when(resolved | dead, F.lit(None))
              .otherwise(F.col("dist") + F.col("a_dist")).cast("bigint").alias("dist"),
-            (resolved | dead).alias("done"),
-        )
-        # The union adds the two inputs' partitions; merge them back so the
-        # partition count stays flat across rounds.
-        width = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        state = _cut(state.filter(F.col("done")).unionByName(advanced).coalesce(width))
-    return state.select("name", "link_id", "root", "depth")
+            F.coalesce(resolved | dead, F.lit(False)).alias("done"),
+        ))
+        newly = advanced.filter("done")
+        pending = advanced.filter("not done")
+        if newly.isEmpty():
+            break  # chains have no gaps, so only loops are left
+        finished.append(newly)
+    return reduce(DataFrame.unionByName, finished, pending).select("name", "link_id", "root", "depth")
 
 
 def positioned_nodes(nodes: DataFrame) -> DataFrame:
@@ -142,11 +138,13 @@ def subtree_sizes(positioned: DataFrame) -> DataFrame:
                   .groupBy(F.col("jump").alias("name"))
                   .agg(F.sum("desc").alias("gain")))
         nxt = state.select(F.col("name").alias("jump"), F.col("jump").alias("next_jump"))
-        state = _cut(
-            state.join(gained, "name", "left")
-            .join(nxt, "jump", "left")
-            .select("name", "depth", F.col("next_jump").alias("jump"),
-                    (F.col("desc") + F.coalesce("gain", F.lit(0))).alias("desc")))
+        summed = state.join(gained, "name", "left").select(
+            "name", "depth", "jump", (F.col("desc") + F.coalesce("gain", F.lit(0))).alias("desc"))
+        # Nodes whose jumps have passed the top share the pointer NULL; they skip the join.
+        moved = (summed.filter("jump is not null").join(nxt, "jump", "left")
+                 .select("name", "depth", F.col("next_jump").alias("jump"), "desc"))
+        width = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        state = _cut(summed.filter("jump is null").unionByName(moved).coalesce(width))
     return state.select("name", "depth", (F.col("desc") + 1).cast("bigint").alias("subtree_size"))
 
 
@@ -195,7 +193,7 @@ def _replies(nodes: DataFrame) -> DataFrame:
 def reply_latency(nodes: DataFrame) -> DataFrame:
     """``(grp, n_replies, avg_latency, max_latency)``: seconds from a comment
     to each direct reply, per subreddit of the reply."""
-    pairs = (_replies(nodes.filter(F.col("name").startswith("t1_")))
+    pairs = (_replies(nodes)
              .filter(F.col("parent_id").startswith("t1_")
                      & F.col("created_utc").isNotNull() & F.col("parent_created").isNotNull()
                      & F.col("subreddit").isNotNull())

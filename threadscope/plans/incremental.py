@@ -38,13 +38,13 @@ def folder_partials(lines: DataFrame) -> DataFrame:
                  json_int("v", "gilded").alias("gilded"),
                  json_int("v", "ups").alias("ups"),
                  json_int("v", "downs").alias("downs")).filter(F.col("grp").isNotNull())
-    volume = F.col("ups") + F.col("downs")
+    volume = F.try_add("ups", "downs")
     return t.groupBy("folder_month", "grp").agg(
         F.count(F.lit(1)).alias("n_comments"),
-        F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("score_sum"),
+        F.coalesce(F.try_sum("score"), F.lit(0)).cast("bigint").alias("score_sum"),
         F.count("score").alias("score_n"),
         F.count(F.when(F.col("gilded") > 0, 1)).alias("n_gilded"),
-        F.coalesce(F.sum(F.when(volume > 0, volume)), F.lit(0)).cast("bigint").alias("votes"),
+        F.coalesce(F.try_sum(F.when(volume > 0, volume)), F.lit(0)).cast("bigint").alias("votes"),
     )
 
 
@@ -68,7 +68,7 @@ def running_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(grp, n_comments, score_sum, score_n, n_gilded, votes)`` over every
     merged folder."""
     state = spark.read.parquet(state_dir)
-    return state.groupBy("grp").agg(*[F.sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
+    return state.groupBy("grp").agg(*[F.try_sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
 
 
 def folder_months(lines: DataFrame) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadscope.plans import reports
 from threadscope.plans.publish import publish_ranked, publish_term_counts, publish_top_terms
 from threadscope.session import fresh_output_dir
-from threadscope.sources.tables import inline_terms, read_comments, read_term_list, table_path
+from threadscope.sources.tables import read_comments, read_term_list, table_path
 
 
 def comments_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +21,11 @@ def comments_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def acronyms_of(spark: SparkSession, tables_dir: str):
-    return inline_terms(read_term_list(spark, table_path(tables_dir, "term_lists"), "acronyms"))
+    return read_term_list(spark, table_path(tables_dir, "term_lists"), "acronyms")
 
 
 def keywords_of(spark: SparkSession, tables_dir: str):
-    return inline_terms(read_term_list(spark, table_path(tables_dir, "term_lists"), "keywords"))
+    return read_term_list(spark, table_path(tables_dir, "term_lists"), "keywords")
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut long lineages and write their results below it.  On a cluster it
-    must be set when the session is built (or with
-    ``SparkContext.setCheckpointDir``); a local session without one gets a
-    fresh scratch folder of its own.
+    should be set when the session is built (or with
+    ``SparkContext.setCheckpointDir``); without it a folder in the session's
+    warehouse, which executors share as well, is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,15 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # scratch folder is the shared folder.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="threadscope-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a shared folder for job output "
-        "and checkpoints, or pass an explicit output path"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/threadscope-jobs")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_output_dir(spark: SparkSession, job: str) -> str:

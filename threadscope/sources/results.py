@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from threadscope.operators.ranking import top_k
 
-_DIGITS = r"^[0-9]+$"
-_SIGNED = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+_DIGITS = r"^[0-9]+\z"
+_SIGNED = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def read_result_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
