@@ -3,7 +3,7 @@
 Features are built by Spark ML transformers from the normalized body tokens
 (the same tokenizer as every word report) plus a few numeric columns.  Both
 training and scoring are distributed; the only data that reaches the driver
-is the classifier itself, a vector of fixed length.
+is the classifier itself: its words and their weights.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, QuantileDiscretizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from threadscope.functions.text import token_array
 from threadscope.operators.grouping import require_columns
 
+ALL_WORDS = 2**31 - 1  # no limit on the vocabulary
+
+
 def held_out(id_col: str = "id"):
     """Rows kept out of training: ids ending in a decimal digit."""
     return F.substring(F.col(id_col), -1, 1).rlike("^[0-9]$")
@@ -41,13 +44,12 @@ def controversy_features(df: DataFrame) -> DataFrame:
 
 
 def controversy_pipeline(min_df: float = 3.0, reg: float = 0.003) -> Pipeline:
-    """Word presence (hashed words found in at least ``min_df`` comments),
+    """Word presence (all words found in at least ``min_df`` comments),
     down-vote ranges and a negative-score flag into a ridge-regularized logistic
     regression.  The rate does not rise evenly with down votes, so each range,
     cut at quantiles of the training rows, has its own weight."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=1 << 20, binary=True),
-        IDF(inputCol="hashed", outputCol="words", minDocFreq=int(min_df)),
+        CountVectorizer(inputCol="tokens", outputCol="words", minDF=min_df, vocabSize=ALL_WORDS, binary=True),
         QuantileDiscretizer(inputCol="downs", outputCol="downs_bucket", numBuckets=16, handleInvalid="keep"),
         OneHotEncoder(inputCol="downs_bucket", outputCol="downs_vec"),
         VectorAssembler(inputCols=["words", "downs_vec", "negative"], outputCol="features"),
