@@ -44,6 +44,9 @@ CASES = [
     (tj.run_max_depth_by_subreddit, sql.MAX_DEPTH_BY_SUBREDDIT_SQL),
     (tj.run_reply_latency_by_subreddit, sql.REPLY_LATENCY_BY_SUBREDDIT_SQL),
     (tj.run_top_reply_pairs, sql.TOP_REPLY_PAIRS_SQL),
+    (aj.run_top_trigrams_by_subreddit, sql.TOP_TRIGRAMS_BY_SUBREDDIT_SQL),
+    (aj.run_author_retention_by_cohort, sql.AUTHOR_RETENTION_BY_COHORT_SQL),
+    (aj.run_distinctive_words_by_subreddit, sql.DISTINCTIVE_WORDS_BY_SUBREDDIT_SQL),
     (dj.run_rank_term_count_files, sql.RANK_TERM_COUNT_FILES_SQL),
     (dj.run_rank_integer_metric_files, sql.RANK_INTEGER_METRIC_FILES_SQL),
     (dj.run_rank_decimal_metric_files, sql.RANK_DECIMAL_METRIC_FILES_SQL),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import body_title, ngrams, token_array
-from threadscope.operators.aggregates import is_gilded, vote_volume
+from threadscope.operators.aggregates import is_gilded, term_counts, vote_volume
 from threadscope.operators.grouping import require_columns, with_group
 from threadscope.operators.ranking import top_k, top_overall
 
@@ -467,3 +467,40 @@ def score_drift(df: DataFrame) -> DataFrame:
         (F.col("last.score") - F.col("first.score")).alias("drift"),
         (~F.col("first.body").eqNullSafe(F.col("last.body"))).alias("body_changed"),
     )
+
+
+def author_retention(df: DataFrame) -> DataFrame:
+    """``(cohort, months_since, n_authors, cohort_size, retention)``: of the
+    authors first seen in each month, how many comment in every later month.
+
+    '[deleted]' stands for many people and is left out.
+    """
+    require_columns(df, "author", "created_utc")
+    day = utc_date("created_utc")
+    active = (df.filter(F.col("author") != "[deleted]")
+              .select("author", (F.year(day) * 12 + F.month(day) - 1).cast("bigint").alias("m"))
+              .filter(F.col("m").isNotNull()).distinct())
+    first = active.groupBy("author").agg(F.min("m").alias("c"))
+    counts = (active.join(first, "author").groupBy("c", (F.col("m") - F.col("c")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("n_authors")))
+    sizes = counts.filter("months_since = 0").select("c", F.col("n_authors").alias("cohort_size"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("c") / 12), F.pmod(F.col("c"), F.lit(12)) + 1)
+    return counts.join(sizes, "c").select(cohort.alias("cohort"), "months_since", "n_authors", "cohort_size",
+                                          (F.col("n_authors") / F.col("cohort_size")).alias("retention"))
+
+
+def distinctive_terms(df: DataFrame, field: str = "body", by: str = "subreddit", k: int = TOP_K) -> DataFrame:
+    """``(grp, term, n, score, rnk)``: the ``k`` terms that are most clearly more
+    frequent in a group than in all others, by log-likelihood ratio."""
+    counts = term_counts(df, field, by)
+    terms = counts.groupBy("term").agg(F.sum("n").alias("term_n"))
+    groups = counts.groupBy("grp").agg(F.sum("n").alias("grp_n"))
+    total = groups.agg(F.sum("grp_n").alias("all_n"))  # one row
+    n, size = F.col("n").cast("double"), F.col("grp_n").cast("double")
+    m, rest = F.col("term_n") - n, F.col("all_n") - size
+    share = F.col("term_n") / F.col("all_n")
+    score = 2 * (n * F.ln(n / (size * share)) + F.when(m > 0, m * F.ln(m / (rest * share))).otherwise(0.0))
+    scored = (counts.join(terms, "term").join(groups, "grp").join(F.broadcast(total))
+              .filter(n * rest > m * size).select("grp", "term", "n", score.alias("score")))
+    w = Window.partitionBy("grp").orderBy(F.desc("score"), "term")
+    return scored.withColumn("rnk", F.row_number().over(w).cast("bigint")).filter(F.col("rnk") <= k)

@@ -200,3 +200,18 @@ def run_gild_term_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-word effect on the odds of being gilded, controlling for subreddit
     and length."""
     return models.gild_term_effects(comments_of(spark, tables_dir))
+
+
+def run_top_trigrams_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten commonest three-word sequences of each subreddit."""
+    return an.top_ngrams(comments_of(spark, tables_dir), "body", 3, "subreddit")
+
+
+def run_author_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each month's new authors are active in every later month."""
+    return an.author_retention(comments_of(spark, tables_dir))
+
+
+def run_distinctive_words_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each subreddit apart from all others."""
+    return an.distinctive_terms(comments_of(spark, tables_dir))

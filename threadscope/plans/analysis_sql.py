@@ -331,3 +331,33 @@ WHERE len(parts) = 2 AND regexp_matches(parts[2], '^[+-]?[0-9]+(\.[0-9]*)?([eE][
   AND isfinite(CAST(parts[2] AS DOUBLE))
 ORDER BY metric DESC, grp ASC
 """
+
+TOP_TRIGRAMS_BY_SUBREDDIT_SQL = _ngram_sql(3, "subreddit")
+
+AUTHOR_RETENTION_BY_COHORT_SQL = """
+WITH active AS (
+  SELECT DISTINCT author, date_trunc('month', make_timestamp(created_utc * 1000000)) AS m
+  FROM comments WHERE author <> '[deleted]' AND created_utc IS NOT NULL
+), first AS (SELECT author, min(m) AS c FROM active GROUP BY author),
+sizes AS (SELECT c, count(*) AS cohort_size FROM first GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort, date_diff('month', c, m) AS months_since, count(*) AS n_authors,
+       cohort_size, count(*) / cohort_size AS retention
+FROM active JOIN first USING (author) JOIN sizes USING (c) GROUP BY c, m, cohort_size
+"""
+
+DISTINCTIVE_WORDS_BY_SUBREDDIT_SQL = f"""
+WITH k AS (
+  SELECT subreddit AS grp, unnest({TOKENS}) AS term FROM comments
+  WHERE subreddit IS NOT NULL AND body IS NOT NULL
+), c AS (SELECT grp, term, count(*) AS n FROM k GROUP BY grp, term),
+s AS (
+  SELECT grp, term, n, sum(n) OVER (PARTITION BY term) - n AS m, sum(n) OVER (PARTITION BY grp) AS gn,
+         sum(n) OVER () AS total FROM c
+), l AS (
+  SELECT grp, term, n, 2 * (n * ln(n / (gn * ((n + m) / total)))
+         + CASE WHEN m > 0 THEN m * ln(m / ((total - gn) * ((n + m) / total))) ELSE 0 END) AS score
+  FROM s WHERE n * (total - gn) > m * gn
+)
+SELECT grp, term, n, score, row_number() OVER (PARTITION BY grp ORDER BY score DESC, term) AS rnk
+FROM l QUALIFY rnk <= 10
+"""
