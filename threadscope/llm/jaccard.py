@@ -32,6 +32,8 @@ from threadscope.llm.words import text_slices
 PERCENT = 75
 # Share of each set's shingles, in hash order, that the first step looks at.
 LOOKED_AT = 0.4
+# Shingles of the corpus for each part in which they are counted in memory.
+PART_SHINGLES = 16_000_000
 BLOCK_SETS = 256
 LIST_CHUNK = 4096
 # Cost of scanning one entry of an inverted list, in written keys.
@@ -166,9 +168,10 @@ def _enough(table: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array(nodes[(total >= need) & (need > 0)], pa.int64())})
 
 
-def sets_with_company(texts: DataFrame) -> DataFrame:
-    """Names of the sets that may have a linked set, from (id, text)."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
+    """Names of the sets that may have a linked set, from (id, text) with
+    ``n_shingles`` shingles in all."""
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_shingles // PART_SHINGLES)
     return (texts.mapInArrow(_first_shingles(parts), COUNT_SCHEMA)
             .groupBy("part").applyInArrow(_shared_counts(parts), COUNT_SCHEMA)
             .groupBy("part").applyInArrow(_enough, "node long"))
@@ -317,7 +320,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signed = written(texts.mapInArrow(_signatures, "id long, n_shingles long, node long"), "set_names")
     nodes = signed.filter("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    chosen = nodes.join(sets_with_company(texts), "node")
+    n_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    chosen = nodes.join(sets_with_company(texts, n_shingles), "node")
     sets = written(texts.join(chosen, "id").select("node", "copies", "text").mapInArrow(
         _full_sets, "node long, copies long, n long, packed binary, shingles array<long>"), "shingle_sets")
     links = written(links_within(sets, meeting_groups(sets)), "set_links")
