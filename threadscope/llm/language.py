@@ -209,7 +209,7 @@ def train_language_models(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """Models of all languages in ``docs``, from at most ``docs_per_language``
     labelled texts each; n-grams are counted by Spark.  Every fifth text of the
     sample calibrates the models and is not counted."""
-    sample = labelled_sample(docs, doc_id, text, lang, docs_per_language)
+    sample = labelled_sample(docs.filter(F.col(text).isNotNull()), docs, doc_id, text, lang, docs_per_language)
     fold = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(5))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,10 +24,12 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
 
 
-def train_domains(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", domain: str = "lang",
-                  rows_per_domain: int = 2000, features: int = 1 << 15) -> tuple[PipelineModel | None, list[str]]:
-    """A classifier and its domains, from at most ``rows_per_domain`` rows of each."""
-    sample = written(labelled_sample(labelled, doc_id, text, domain, rows_per_domain), "domain_sample")
+def train_domains(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  domain: str = "lang", rows_per_domain: int = 2000,
+                  features: int = 1 << 15) -> tuple[PipelineModel | None, list[str]]:
+    """A classifier and its domains, from at most ``rows_per_domain`` documents of each;
+    ``labelled`` has the ids and domains of some of ``docs``."""
+    sample = written(labelled_sample(labelled, docs, doc_id, text, domain, rows_per_domain), "domain_sample")
     domains = sorted(r[0] for r in sample.select("label").distinct().collect())
     if not domains:
         return None, domains
@@ -105,10 +107,11 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     and ``copies``, the whole number that the rate gives on average; a hash of the
     id decides which documents are rounded up.
 
-    Without labelled rows every rate is 1.  Columns of these names are replaced.
+    ``labelled`` has the ids and domains of some of ``docs``; without it every rate is 1.
+    Columns of these names are replaced.
     """
     docs = docs.drop("tokens", "shares", "rate", "copies")
-    model, domains = train_domains(labelled, doc_id, text, domain)
+    model, domains = train_domains(docs, labelled, doc_id, text, domain)
     if model is None:
         return docs.withColumns({"tokens": F.lit(0), "shares": F.array().cast("array<double>"),
                                  "rate": F.lit(1.0), "copies": F.lit(1)})

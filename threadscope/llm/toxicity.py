@@ -253,8 +253,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     ``labels`` has ``doc_id`` and a label of 0 or 1; null labels and texts are
     not used.  Without toxic or without clean texts the model finds nothing.
     """
-    marked = docs.select(doc_id, text).join(labels.select(doc_id, label), doc_id)
-    sample = labelled_sample(marked, doc_id, text, label, texts_per_label).toPandas()
+    marked = docs.filter(F.col(text).isNotNull()).select(doc_id).join(labels.select(doc_id, label), doc_id)
+    sample = labelled_sample(marked, docs, doc_id, text, label, texts_per_label).toPandas()
     return ToxicityModel.fit(sample["text"].tolist(), sample["label"].tolist())
 
 
