@@ -27,3 +27,18 @@ def test_cli_exit_codes_and_output(spark, sf001, out_dir):
     assert values == sorted(values, reverse=True)
     assert cli.run(["report", "gilded_total", src, f"{out_dir}/g"]) == 0
     assert len(_read(f"{out_dir}/g")) == 1
+
+
+def test_reports_from_compressed_dumps(spark, sf001, out_dir):
+    lines = spark.read.parquet(f"{sf001}/comment_lines.parquet")
+    lines.select("line").write.option("compression", "bzip2").text(f"{out_dir}/dumps")
+    with open(f"{out_dir}/terms.txt", "w", encoding="utf-8") as out:
+        out.write("the\nlol\n")
+    names = "votes_total,top_acronyms"
+    assert cli.run(["dump-reports", f"{out_dir}/dumps", f"{out_dir}/r", names, f"{out_dir}/terms.txt"]) == 0
+    assert len(_read(f"{out_dir}/r/reports/votes_total")) == 1
+    assert {line.split("\t")[2] for line in _read(f"{out_dir}/r/reports/top_acronyms")} == {"the", "lol"}
+    assert cli.run(["dump-reports", f"{out_dir}/dumps", f"{out_dir}/x", "bogus"]) == 1
+    assert cli.run(["compact-dumps", f"{out_dir}/dumps", f"{out_dir}/one", "1"]) == 0
+    assert len(_read(f"{out_dir}/one")) == lines.count()
+    assert cli.run(["term-counts", f"{sf001}/comments.parquet", f"{out_dir}/c", f"{out_dir}/terms.txt", "body", "*"]) == 0

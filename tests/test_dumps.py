@@ -175,8 +175,8 @@ def test_incremental_totals_equal_one_pass(spark, data_root, tables, out_dir):
     state = f"{out_dir}/state"
     # Merge in reverse order, then merge one folder again: nothing may double.
     for m in reversed(months):
-        incremental.merge_folder(spark, lines, m, state)
-    incremental.merge_folder(spark, lines, months[0], state)
+        incremental.merge_folders(spark, lines, [m], state)
+    incremental.merge_folders(spark, lines, months[:2], state)
     got = {r.grp: tuple(r)[1:] for r in incremental.running_totals(spark, state).collect()}
     want = defaultdict(lambda: [0, 0, 0, 0, 0])
     for _, _, line in _lines(folder).itertuples(index=False):

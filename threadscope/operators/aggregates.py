@@ -31,8 +31,8 @@ def term_counts(df: DataFrame, field: str, by: str,
     applied as an ``IN`` filter before the shuffle; a DataFrame with a
     ``term`` column is applied as a semi join.
     """
-    require_columns(df, field)
     needed = [field] if by in ("*", field) else [field, by]
+    require_columns(df, *needed)
     grouped = with_group(df.select(*needed), by)
     tokens = explode_terms(grouped, field, keep=("grp",))
     if isinstance(vocabulary, list):

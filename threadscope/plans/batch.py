@@ -102,17 +102,23 @@ def standard_reports(kept: DataFrame, acronyms) -> tuple[dict[str, DataFrame], l
             for k, v in out.items()}, shared
 
 
-def report_batch(spark: SparkSession, comments: DataFrame, acronyms, out_root: str) -> DataFrame:
-    """Write every standard report below ``out_root`` (skipping finished ones)
-    and return the union of all of them, tagged with the report name:
-    ``(report, grp, term, rnk, value)``."""
+def report_batch(spark: SparkSession, comments: DataFrame, acronyms, out_root: str,
+                 names: list[str] | None = None) -> DataFrame:
+    """Write the standard reports (all unless ``names``) below ``out_root``,
+    skipping finished ones, and return their union, tagged with the report
+    name: ``(report, grp, term, rnk, value)``."""
+    names = names or list(reports.STANDARD_REPORTS)
+    unknown = sorted(set(names) - set(reports.STANDARD_REPORTS))
+    if unknown:
+        raise ValueError(f"unknown reports {unknown}; choose from {sorted(reports.STANDARD_REPORTS)}")
     kept = comments.select(*BATCH_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     built, shared = standard_reports(kept, acronyms)
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     try:
-        for name, (kind, field, _, _) in reports.STANDARD_REPORTS.items():
+        for name in names:
+            kind, field, _, _ = reports.STANDARD_REPORTS[name]
             path = f"{out_root.rstrip('/')}/{name}"
             if kind == "terms":
                 if not is_complete(spark, path):

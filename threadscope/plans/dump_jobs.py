@@ -19,8 +19,9 @@ from threadscope.plans.batch import report_batch
 from threadscope.plans.jobs import acronyms_of, comments_of
 from threadscope.plans.publish import publish_ranked, publish_top_terms
 from threadscope.sources import dumps, results
-from threadscope.sources.convert import read_jsonl, write_jsonl
-from threadscope.sources.tables import COMMENT_SCHEMA, read_table
+from threadscope.sources.convert import check_disjoint, read_jsonl, write_jsonl
+from threadscope.sources.storage import is_complete, list_dirs
+from threadscope.sources.tables import COMMENT_SCHEMA, DEFAULT_ACRONYMS, read_table
 from threadscope.session import fresh_output_dir
 
 
@@ -79,7 +80,6 @@ def compact_dump_files(spark: SparkSession, src: str, dst: str, num_files: int)
     a stopped run leaves no partial output and a rerun replaces it whole.
     Returns the written lines read back.
     """
-    from threadscope.sources.convert import check_disjoint
     check_disjoint(src, dst)
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
@@ -172,13 +172,39 @@ def run_rank_decimal_metric_files(spark: SparkSession, tables_dir: str,
     return publish_ranked(spark, results.rank_metrics(valid), f"{path}/report", "metric", "double")
 
 
+def rank_result_folders(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Rank every result folder below ``src`` into one file each below ``dst/ranked``.
+
+    A folder's name tells what its lines hold (``results.folder_kind``); invalid lines go to ``dst/invalid``.  Returns
+    all rankings as ``(folder, grp, term, rnk, value)``.
+    """
+    check_disjoint(src, dst)
+    out = spark.createDataFrame([], "folder string, grp string, term string, rnk bigint, value double")
+    for folder in list_dirs(spark, src):
+        lines = results.read_lines(spark, f"{src}/{folder}")
+        kind = results.folder_kind(folder)
+        if kind is None:
+            continue
+        if kind == "terms":
+            valid, invalid = results.term_count_lines(lines)
+            ranked = publish_top_terms(spark, results.rank_term_counts(valid), f"{dst}/ranked/{folder}")
+            ranked = ranked.withColumnRenamed("n", "value")
+        else:
+            valid, invalid = results.metric_lines(lines, kind)
+            ranked = publish_ranked(spark, results.rank_metrics(valid), f"{dst}/ranked/{folder}", "metric", kind)
+            ranked = ranked.withColumnRenamed("metric", "value")
+        _skipped(spark, invalid, f"{dst}/invalid/{folder}")
+        out = out.unionByName(ranked.withColumns({"folder": F.lit(folder), "value": F.col("value").cast("double")}),
+                              allowMissingColumns=True)
+    return out
+
+
 # --- table maintenance ----------------------------------------------------------------
 
 def upsert_into(spark: SparkSession, target_dir: str, batch: DataFrame, version: int) -> DataFrame:
     """Merge ``batch`` into the table at ``target_dir`` and commit the result
     as snapshot ``version`` (a new folder; the previous snapshot is read, never
     written).  Returns the new snapshot."""
-    from threadscope.sources.storage import list_dirs, is_complete
     done = sorted((int(n.split("=", 1)[1]) for n in list_dirs(spark, target_dir)
                    if n.startswith("version=") and is_complete(spark, f"{target_dir}/{n}")))
     prior = [v for v in done if v < version]
@@ -193,7 +219,6 @@ def run_upsert_latest_comments(spark: SparkSession, tables_dir: str,
                                target_dir: str | None = None) -> DataFrame:
     """Merge the comment table into a one-row-per-id table (newest crawl
     wins), committed as the next snapshot of ``target_dir``."""
-    from threadscope.sources.storage import list_dirs
     path = _out(spark, target_dir, "latest_comments")
     versions = [int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("version=")]
     nxt = max(versions, default=0) + 1
@@ -208,9 +233,9 @@ def run_incremental_subreddit_totals(spark: SparkSession, tables_dir: str,
     path = _out(spark, state_dir, "subreddit_totals")
     lines = lines_of(spark, tables_dir)
     done = set(incremental.merged_folders(spark, path))
-    for month in incremental.folder_months(lines):
-        if month not in done:
-            incremental.merge_folder(spark, lines, month, path)
+    new = [m for m in incremental.folder_months(lines) if m not in done]
+    if new:
+        incremental.merge_folders(spark, lines, new, path)
     return incremental.running_totals(spark, path)
 
 
@@ -220,6 +245,35 @@ def run_report_batch(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return report_batch(spark, comments_of(spark, tables_dir), acronyms_of(spark, tables_dir), path)
 
 
+def run_reports_from_dumps(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The seventeen standard reports straight from dump lines."""
+    return reports_from_lines(spark, lines_of(spark, tables_dir), _out(spark, out_dir, "reports_from_dumps"),
+                              acronyms=acronyms_of(spark, tables_dir))
+
+
+def reports_from_lines(spark: SparkSession, lines: DataFrame, out_dir: str, names: list[str] | None = None,
+                       acronyms: DataFrame | list[str] | None = None) -> DataFrame:
+    """Standard reports (all unless ``names``) over raw dump lines, each in its own
+    folder below ``out_dir/reports``; bad lines with their reason are kept in
+    ``out_dir/lines``.  ``acronyms`` are the terms that the acronym reports count.
+
+    Every line is parsed once: typed comments and bad lines are written together,
+    in folders by status, and the reports read the comment columns they need.
+    """
+    split = dumps.with_status(lines)
+    bad_line = F.when(F.col("status") != "good", F.struct(*lines.columns)).alias("bad_line")
+    split = split.select(bad_line, *dumps.typed_fields(), "status")
+    split.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/lines")
+    written = spark.read.schema(split.schema).parquet(f"{out_dir}/lines")
+    return report_batch(spark, written.filter("status = 'good'"), DEFAULT_ACRONYMS if acronyms is None else acronyms,
+                        f"{out_dir}/reports", names)
+
+
+def run_dump_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the good dump lines of each month and the kinds of their values."""
+    return dumps.schema_profile(spark, lines_of(spark, tables_dir))
+
+
 def run_export_comments_jsonl(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None,
                               fields: tuple[str, ...] = ("id", "author", "subreddit", "body",

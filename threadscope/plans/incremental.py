@@ -1,5 +1,4 @@
-"""Per-subreddit running totals kept up to date one monthly dump folder at a
-time.
+"""Per-subreddit running totals kept up to date as monthly dump folders arrive.
 
 The stored state is a Parquet table of per-folder partial totals,
 partitioned by ``folder_month``.  Merging a folder computes its partial totals
@@ -48,10 +47,14 @@ def folder_partials(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_folder(spark: SparkSession, lines: DataFrame, month: str, state_dir: str) -> None:
-    """Merge one monthly folder's lines into the stored partial totals."""
-    part = folder_partials(lines.filter(folder_month() == month))
-    (part.write.mode("overwrite")
+def merge_folders(spark: SparkSession, lines: DataFrame, months: list[str], state_dir: str) -> None:
+    """Merge the lines of some monthly folders into the stored partial totals,
+    in one scan.  Every month also gets a row without a group, which records
+    it as merged even if it has no good line."""
+    part = folder_partials(lines.filter(folder_month().isin(months)))
+    marks = spark.createDataFrame([(m,) for m in months], "folder_month string")
+    (part.unionByName(marks, allowMissingColumns=True)
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("folder_month").parquet(state_dir))
 
@@ -67,7 +70,7 @@ def merged_folders(spark: SparkSession, state_dir: str) -> list[str]:
 def running_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(grp, n_comments, score_sum, score_n, n_gilded, votes)`` over every
     merged folder."""
-    state = spark.read.parquet(state_dir)
+    state = spark.read.parquet(state_dir).filter(F.col("grp").isNotNull())
     return state.groupBy("grp").agg(*[F.try_sum(c).cast("bigint").alias(c) for c in TOTAL_COLUMNS])
 
 

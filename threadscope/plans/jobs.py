@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadscope.operators import aggregates
 from threadscope.plans import reports
 from threadscope.plans.publish import publish_ranked, publish_term_counts, publish_top_terms
 from threadscope.session import fresh_output_dir
@@ -178,3 +179,19 @@ def run_ranked_metric_by_field(spark: SparkSession, tables_dir: str, metric: str
     """The general metric job: one metric per ``by`` group, ranked."""
     result = reports.ranked_metric(comments_of(spark, tables_dir), metric, by)
     return _ranked(spark, result, out_dir, "ranked_metric_by_field", "value", "double")
+
+
+def term_list_counts(comments: DataFrame, terms: DataFrame, field: str, by: str) -> DataFrame:
+    """``(grp, term, n)``: occurrences of every listed term in a text column;
+    an empty list is an error."""
+    if terms.isEmpty():
+        raise ValueError("the term list is empty or unknown")
+    return aggregates.term_counts(comments, field, by, terms)
+
+
+def run_term_list_counts(spark: SparkSession, tables_dir: str, list_name: str = "acronyms",
+                         field: str = "body", by: str = "author", out_dir: str | None = None) -> DataFrame:
+    """Counts of all terms of one list in any text column, by any column."""
+    terms = read_term_list(spark, table_path(tables_dir, "term_lists"), list_name)
+    return publish_term_counts(spark, term_list_counts(comments_of(spark, tables_dir), terms, field, by),
+                               _out(spark, out_dir, "term_list_counts"))

@@ -11,10 +11,11 @@ space, line breaks, control characters and non-ASCII text:
 * CSV: comma separator, values with a comma, double quote, CR or LF quoted
   with inner quotes doubled, NULL as an empty unquoted field and the empty
   string as ``""``; white-space trimming is switched off both ways.
-* XML: ``&``, ``<`` and ``>`` are escaped, and CR and the control characters
-  that XML 1.0 cannot carry are written as character references.  A file that
-  needs such a reference is declared XML 1.1, the only XML version that allows
-  them; other files are plain XML 1.0.
+* XML 1.0: ``&``, ``<`` and ``>`` are escaped, CR and C1 controls are written
+  as character references.  Characters that XML 1.0 cannot carry even so (most
+  C0 controls, U+FFFE and U+FFFF) are written as in JSON, ``\\u000B`` for a
+  vertical tab; a backslash that stands before a ``u`` in the text becomes
+  ``\\u005C``, so text that looks like such an escape survives too.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +42,10 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-# Characters XML 1.0 cannot carry at all, or that XML 1.1 requires as
-# references (C0 controls except tab and LF, DEL and C1 controls); CR, NEL
-# and LINE SEPARATOR are referenced too because parsers rewrite them as LF.
-_XML11_ONLY = "[\\x01-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x84\\x86-\\x9F]"
-_XML_REFERENCED = [chr(c) for c in [*range(0x01, 0x09), 0x0B, 0x0C, 0x0D, *range(0x0E, 0x20),
-                                    *range(0x7F, 0xA0), 0x2028]]
+# Characters that XML 1.0 cannot carry even as references.
+_XML_FORBIDDEN = [chr(c) for c in [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFE, 0xFFFF]]
+# Characters that some parsers would read as LF or reject unless referenced.
+_XML_REFERENCED = [chr(c) for c in [0x0D, *range(0x7F, 0xA0), 0x2028]]
 
 
 def check_disjoint(src: str, dst: str) -> None:
@@ -59,6 +58,17 @@ def check_disjoint(src: str, dst: str) -> None:
         raise ValueError(f"destination {dst!r} overlaps source {src!r}")
 
 
+def flatten_threads(spark: SparkSession, path: str) -> DataFrame:
+    """``(link_id, pos, id, author, body, score)``: one row per element of the
+    ``comments`` array of every JSON line, one object per thread; ``pos`` counts
+    the elements from 0."""
+    comment = "struct<id: string, author: string, body: string, score: bigint>"
+    threads = (spark.read.schema(f"link_id string, comments array<{comment}>")
+               .option("mode", "FAILFAST").json(path))
+    rows = threads.select("link_id", F.posexplode("comments").alias("pos", "c"))
+    return rows.select("link_id", F.col("pos").cast("bigint").alias("pos"), "c.*")
+
+
 def write_jsonl(df: DataFrame, dst: str, fields: list[str] | None = None) -> None:
     """Replace ``dst`` with JSON-lines files of ``fields`` (all by default);
     NULL values are written as JSON ``null``, never omitted."""
@@ -119,79 +129,93 @@ def jsonl_to_csv(spark: SparkSession, src: str, dst: str, names: list[str]) -> D
     return read_csv(spark, dst, names)
 
 
-def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType) -> DataFrame:
+def read_xml(spark: SparkSession, path: str, row_tag: str, schema: T.StructType,
+             escaped: bool = False) -> DataFrame:
     """XML files read with ``row_tag`` as the record element; attributes and
     child elements become columns (attributes without a prefix) and text is
-    kept exactly, surrounding white space included."""
-    return (spark.read.format("xml").option("rowTag", row_tag)
+    kept exactly, surrounding white space included.  ``escaped`` undoes the
+    escapes of :func:`write_xml`."""
+    rows = (spark.read.format("xml").option("rowTag", row_tag)
             .option("attributePrefix", "").option("valueTag", "content")
             .option("ignoreSurroundingSpaces", "false").option("mode", "FAILFAST")
             .schema(schema).load(path))
+    if not escaped:
+        return rows
+    return rows.select(*[_unescaped(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else f.name
+                         for f in schema.fields])
 
 
 def xml_to_jsonl(spark: SparkSession, src: str, dst: str, row_tag: str,
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, escaped: bool = False) -> DataFrame:
     """Convert XML files of repeated ``row_tag`` elements into JSON lines,
-    one object per record.  Returns the written JSON read back."""
+    one object per record; ``escaped`` is for files of :func:`write_xml`.
+    Returns the written JSON read back."""
     check_disjoint(src, dst)
-    write_jsonl(read_xml(spark, src, row_tag, schema), dst)
+    write_jsonl(read_xml(spark, src, row_tag, schema, escaped), dst)
     return read_jsonl(spark, dst, schema)
 
 
-def _xml_text(c):
-    """XML character data for a string column (references where needed)."""
-    s = F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")),
-                            F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
-    referenced = s
-    for ch in _XML_REFERENCED:
-        referenced = F.replace(referenced, F.lit(ch), F.lit(f"&#x{ord(ch):X};"))
-    rare = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in _XML_REFERENCED) + "]"
-    return F.when(s.rlike(rare), referenced).otherwise(s)
+def _any_of(chars: list[str]) -> str:
+    return "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in chars) + "]"
+
+
+def _replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _escape(ch: str) -> str:
+    return f"\\u{ord(ch):04X}"
+
+
+def _xml_text(text: Column) -> Column:
+    """XML 1.0 character data for a string column."""
+    s = _replaced(text, [("\\u", _escape("\\") + "u"), ("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")])
+    rare = ([(ch, _escape(ch)) for ch in _XML_FORBIDDEN]
+            + [(ch, f"&#x{ord(ch):X};") for ch in _XML_REFERENCED])
+    return F.when(s.rlike(_any_of(_XML_FORBIDDEN + _XML_REFERENCED)), _replaced(s, rare)).otherwise(s)
+
+
+def _unescaped(text: Column) -> Column:
+    # The backslash comes last: what it yields is text, not an escape.
+    return F.when(text.contains("\\u"), _replaced(text, [(_escape(ch), ch) for ch in [*_XML_FORBIDDEN, "\\"]])
+                  ).otherwise(text)
 
 
 def xml_records(df: DataFrame, row_tag: str, attributes: tuple[str, ...] = ()) -> DataFrame:
-    """``(xml, v11)``: each row as one ``row_tag`` element, the ``attributes``
+    """``value``: each row as one ``row_tag`` element, the ``attributes``
     columns as attributes and every other column as a child element (NULL
-    columns are left out), and whether the record needs XML 1.1."""
+    columns are left out)."""
     attrs = [F.when(F.col(c).isNotNull(),
                     F.concat(F.lit(f' {c}="'),
-                             F.replace(_xml_text(F.col(c).cast("string")), F.lit('"'), F.lit("&quot;")),
+                             # A parser reads a plain tab or LF in an attribute as a space.
+                             _replaced(_xml_text(F.col(c).cast("string")),
+                                       [('"', "&quot;"), ("\t", "&#x9;"), ("\n", "&#xA;")]),
                              F.lit('"')))
              .otherwise(F.lit("")) for c in attributes]
     children = [F.when(F.col(c).isNotNull(),
                        F.concat(F.lit(f"<{c}>"), _xml_text(F.col(c).cast("string")), F.lit(f"</{c}>")))
                 .otherwise(F.lit("")) for c in df.columns if c not in attributes]
-    needs11 = F.lit(False)
-    for c in df.columns:
-        needs11 = needs11 | F.coalesce(F.col(c).cast("string").rlike(_XML11_ONLY), F.lit(False))
-    xml = F.concat(F.lit(f"<{row_tag}"), *attrs, F.lit(">"), *children, F.lit(f"</{row_tag}>"))
-    return df.select(xml.alias("xml"), needs11.alias("v11"))
-
-
-def _wrap_partition(root_tag: str):
-    def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [b for b in batches if len(b)]
-        v11 = any(bool(b["v11"].any()) for b in kept)
-        version = "1.1" if v11 else "1.0"
-        yield pd.DataFrame({"value": [f'<?xml version="{version}" encoding="UTF-8"?>\n<{root_tag}>']})
-        for b in kept:
-            yield pd.DataFrame({"value": b["xml"]})
-        yield pd.DataFrame({"value": [f"</{root_tag}>"]})
-    return wrap
+    return df.select(F.concat(F.lit(f"<{row_tag}"), *attrs, F.lit(">"), *children,
+                              F.lit(f"</{row_tag}>")).alias("value"))
 
 
 def write_xml(df: DataFrame, dst: str, row_tag: str, root_tag: str,
               attributes: tuple[str, ...] = ()) -> None:
-    """Replace ``dst`` with well-formed XML files, one per partition, each a
+    """Replace ``dst`` with well-formed XML 1.0 files, one per partition, each a
     ``root_tag`` element holding one ``row_tag`` element per row.
 
-    Records are built by Spark expressions; only the per-file declaration and
-    root element are added by a per-partition step.  That step holds one
-    partition's record text (bounded by the split size) to choose the XML
-    version before writing the declaration.
+    Records are built by Spark expressions; only the lines around them are added
+    by a step that passes Arrow batches through.
     """
-    records = xml_records(df, row_tag, attributes)
-    files = records.mapInPandas(_wrap_partition(root_tag), "value string")
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line = lambda text: pa.RecordBatch.from_arrays([pa.array([text])], ["value"])
+        yield line(f'<?xml version="1.0" encoding="UTF-8"?>\n<{root_tag}>')
+        yield from batches
+        yield line(f"</{root_tag}>")
+
+    files = xml_records(df, row_tag, attributes).mapInArrow(wrap, "value string")
     files.write.mode("overwrite").option("lineSep", "\n").text(dst)
 
 
@@ -201,4 +225,4 @@ def jsonl_to_xml(spark: SparkSession, src: str, dst: str, row_tag: str,
     object.  Returns the written XML read back."""
     check_disjoint(src, dst)
     write_xml(read_jsonl(spark, src, schema), dst, row_tag, root_tag or f"{row_tag}s")
-    return read_xml(spark, dst, row_tag, schema).select(*schema.fieldNames())
+    return read_xml(spark, dst, row_tag, schema, escaped=True).select(*schema.fieldNames())

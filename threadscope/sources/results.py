@@ -4,7 +4,7 @@ Term-count files hold ``GROUP_TERM<TAB>COUNT`` (the term follows the last
 ``_``, since groups may contain ``_`` but terms never do); metric files hold
 ``GROUP<TAB>NUMBER``.  Here they are a table of ``(folder, file_name,
 line_no, line)`` rows, or read from a folder of files with
-:func:`read_result_files`.  Lines that do not fit the layout are set aside
+:func:`read_lines`.  Lines that do not fit the layout are set aside
 with a reason instead of failing the job.
 """
 
@@ -20,10 +20,22 @@ _SIGNED = r"^-?[0-9]+\z"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
-def read_result_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
-    """``(folder, file_name, line_no, line)`` from a folder of text files."""
-    from threadscope.sources.dumps import read_dump_files
-    return read_dump_files(spark, path).select(F.lit(folder).alias("folder"), "*")
+# What the folders of first-stage jobs hold, by the start of their names.
+FOLDER_KINDS = {"wc_": "terms", "vote_count": "bigint", "gilded_count": "bigint",
+                "average_score": "double", "gild_percent": "double"}
+
+
+def folder_kind(folder: str) -> str | None:
+    """``terms``, or the number type of a metric folder; None for other folders."""
+    return next((kind for start, kind in FOLDER_KINDS.items() if folder.startswith(start)), None)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` from a folder of text files, compressed or
+    not; finding line numbers would take a shuffle, so they are NULL."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"))
 
 
 def _fields(lines: DataFrame) -> DataFrame:

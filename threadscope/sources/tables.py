@@ -65,3 +65,8 @@ def read_term_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
     """The terms of one list of a ``(list_name, term)`` table, as ``term``."""
     return (spark.read.parquet(path).filter(F.col("list_name") == list_name)
             .select("term").distinct())
+
+
+def read_terms(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct lines of a text file that are not empty, as ``term``."""
+    return spark.read.text(path).select(F.col("value").alias("term")).filter("term != ''").distinct()
