@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from threadscope.llm.tables import written
 
 RECORDS_PER_MEMBER = 2000
+TASK_BYTES = 64 << 20  # compressed records that one task reads back
 READ_AHEAD = 8_000_000
 RECORD_URN = "urn:row:"
 
@@ -181,9 +182,9 @@ def parse_record(data: bytes) -> tuple:
 def read_archives(packages: DataFrame) -> DataFrame:
     """All records of the packages in column ``path``.
 
-    One step reads the directories, the next the records, one task per member
-    and never more than a few megabytes of it at once.  ``digest`` is the one
-    that the record states; revisits have no payload.
+    One step reads the directories, the next the records, in as many tasks as
+    their size asks for and never more than a few megabytes at once.  ``digest``
+    is the one that the record states; revisits have no payload.
     """
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,6 +197,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "path": pa.array([path] * len(data), pa.string()),
                     "data_at": pa.array([found[m][0] for m in data], pa.int64()),
+                    "data_size": pa.array([found[m][1] for m in data], pa.int64()),
                     "index_at": pa.array([i[0] for i in index], pa.int64()),
                     "index_size": pa.array([i[1] for i in index], pa.int64())})
 
@@ -217,6 +219,10 @@ def read_archives(packages: DataFrame) -> DataFrame:
                             [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                         places = places[n:]
 
-    found = packages.select("path").mapInArrow(
-        members, "path string, data_at long, index_at long, index_size long")
-    return found.repartition(F.col("path"), F.col("data_at")).mapInArrow(records, RECORD_SCHEMA)
+    found = written(packages.select("path").mapInArrow(
+        members, "path string, data_at long, data_size long, index_at long, index_size long"), "archive_members")
+    # The list is tiny beside what it points to, so Spark would give it to one task
+    # unless told the number.
+    size = found.agg(F.sum("data_size")).first()[0] or 0
+    tasks = max(int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
+    return found.drop("data_size").repartition(tasks, "path", "data_at").mapInArrow(records, RECORD_SCHEMA)
