@@ -56,6 +56,16 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_short_texts_link_to_themselves_plus_one_word(spark):
+    rows = []
+    for i in range(0, 120, 2):
+        words = [f"w{i}x{k}" for k in range(8)]
+        rows += [(i, " ".join(words[:7])), (i + 1, " ".join(words))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["component_id"], r["n_links"]) for r in jaccard.near_duplicate_classes(df).collect()}
+    assert got == {i: (i - i % 2, 1) for i in range(120)}
+
+
 def test_archives_read_back(spark, out_dir):
     page = "<p>" + "x" * 200
     rows = [(1, "u", page), (2, None, page), (3, "u\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (6, "u", page)]

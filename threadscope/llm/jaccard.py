@@ -103,7 +103,8 @@ def _first_shingles(parts: int):
                 names = np.array(list(known), np.int64)
                 n = np.fromiter(map(len, known.values()), np.int64, len(known))
                 spare = n - least_overlap(n)
-                looked = np.maximum(spare + 1, np.ceil(LOOKED_AT * n).astype(np.int64))
+                # Rounded down: a set of 3 that looked at 2 would miss its link to one of 4.
+                looked = np.maximum(spare + 1, np.floor(LOOKED_AT * n).astype(np.int64))
                 flat = np.concatenate([s[:p] for s, p in zip(known.values(), looked)])
                 owner = np.repeat(np.arange(len(names)), looked)
                 distinct, where, count = np.unique(flat, return_inverse=True, return_counts=True)
