@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from threadscope.llm import archives, chat, jaccard, neighbours
 
 
@@ -66,6 +67,31 @@ def test_short_texts_link_to_themselves_plus_one_word(spark):
     assert got == {i: (i - i % 2, 1) for i in range(120)}
 
 
+def repeated_rows():
+    """Linked pairs of texts (1, 2), (3, 4) and (3, 5), where id 3 stands for two
+    texts, and a single text 6; every row four times."""
+    rows = []
+    for name, a, b in (("x", 1, 2), ("y", 3, 4), ("z", 3, 5)):
+        words = [f"{name}{k}" for k in range(60)]
+        rows += [(a, " ".join(words)), (b, " ".join(words[:52] + [f"{name}new{k}" for k in range(8)]))]
+    return [*rows, (6, "alone")] * 4
+
+
+def test_near_duplicates_of_repeated_rows(spark):
+    df = spark.createDataFrame(repeated_rows(), "doc_id long, text string").repartition(3)
+    got = sorted((r["doc_id"], r["component_id"], r["n_links"]) for r in jaccard.near_duplicate_classes(df).collect())
+    assert got == sorted([(1, 1, 7), (2, 1, 7), (3, 3, 7), (4, 3, 7), (3, 3, 7), (5, 3, 7), (6, 6, 3)] * 4)
+
+
+def test_pipeline_keeps_one_row_of_each_class(spark):
+    rows = [(i, text, "en") for i, text in repeated_rows()] + [(7, None, "en")] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert kept.columns == df.columns
+    got = sorted((r["doc_id"], (r["text"] or "").split(" ")[0], r["row"]) for r in kept.collect())
+    assert got == [(1, "x0", "en"), (3, "y0", "en"), (3, "z0", "en"), (6, "alone", "en"), (7, "", "en")]
+
+
 def test_archives_read_back(spark, out_dir):
     page = "<p>" + "x" * 200
     rows = [(1, "u", page), (2, None, page), (3, "u\r\nX: y", "short"), (4, "u", "short"), (5, "u", None), (6, "u", page)]

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.llm.components import connected_components
@@ -64,6 +64,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, sets in _with_sets(batch):
             yield pa.RecordBatch.from_pydict({
                 "id": batch["id"].slice(at, len(sets)),
+                "row": batch["row"].slice(at, len(sets)),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())})
 
@@ -170,7 +171,7 @@ def _enough(table: pa.Table) -> pa.Table:
 
 
 def sets_with_company(texts: DataFrame, n_shingles: int) -> DataFrame:
-    """Names of the sets that may have a linked set, from (id, text) with
+    """Names of the sets that may have a linked set, from a table of ``text`` with
     ``n_shingles`` shingles in all."""
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_shingles // PART_SHINGLES)
     return (texts.mapInArrow(_first_shingles(parts), COUNT_SCHEMA)
@@ -308,22 +309,37 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
-def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every document.
+# Rows are named by a hash of id and text, as an id may stand for several texts and
+# a row may be repeated.
 
-    Two texts are linked when their sets of five-word shingles have a Jaccard
-    similarity of at least 0.75; ``component_id`` is the smallest id reachable by
-    links.  ``n_links`` counts the documents linked directly, copies included.
-    Shorter texts are one shingle; null and blank ones have none and no links.
-    Ids are unique.  Shingles and sets are compared by 64-bit hashes.
-    """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
-    signed = written(texts.mapInArrow(_signatures, "id long, n_shingles long, node long"), "set_names")
+def _row_name(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id), F.col(text).cast("binary")).alias("row")
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first = np.unique(batch["row"].to_numpy(), return_index=True)[1]
+        yield batch if len(first) == batch.num_rows else batch.take(pa.array(np.sort(first)))
+
+
+def _one_each(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``rows`` joined with ``chosen`` by ``row``, one for each name.
+
+    Repeats within a batch go before the shuffle, so a row that makes up much of
+    the corpus does not gather in one task."""
+    return rows.mapInArrow(_without_repeats, rows.schema).join(chosen, "row").dropDuplicates(["row"])
+
+
+def _classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(id, row, n_shingles, component, component_id, n_links) for every row of ``docs``;
+    ``component`` names the class, and is null for texts without words."""
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"), _row_name(doc_id, text))
+    signed = written(texts.mapInArrow(_signatures, "id long, row long, n_shingles long, node long"), "set_names")
     nodes = signed.filter("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+        F.min("id").alias("id"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
     n_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    chosen = nodes.join(sets_with_company(texts, n_shingles), "node")
-    sets = written(texts.join(chosen, "id").select("node", "copies", "text").mapInArrow(
+    chosen = nodes.join(sets_with_company(texts.select("text"), n_shingles), "node").select("row", "node", "copies")
+    sets = written(_one_each(texts.select("row", "text"), chosen).select("node", "copies", "text").mapInArrow(
         _full_sets, "node long, copies long, n long, packed binary, shingles array<long>"), "shingle_sets")
     links = written(links_within(sets, meeting_groups(sets)), "set_links")
     components = connected_components(links.select("a", "b"))
@@ -331,8 +347,33 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     named = (nodes.join(components, "node", "left").join(counts, "node", "left")
              .select("node", "id", "copies", "links", F.coalesce("component", "node").alias("component")))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "component_id", (
+    named = named.join(smallest, "component").select("node", "component", "component_id", (
         F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return signed.join(named, "node", "left").select(
-        F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
+        "id", "row", "n_shingles", "component", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) for every row of ``docs``.
+
+    Two texts are linked when their sets of five-word shingles have a Jaccard
+    similarity of at least 0.75; ``component_id`` is the smallest id reachable by
+    links.  ``n_links`` counts the rows linked directly, copies and repeated rows
+    included.  Shorter texts are one shingle; null and blank ones have none and no
+    links.  Different texts under one id are classed each by itself.  Shingles, sets
+    and rows are compared by 64-bit hashes.
+    """
+    return _classes(docs, doc_id, text).select(
+        F.col("id").alias(doc_id), "n_shingles", "component_id", "n_links")
+
+
+def one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs``, with the smallest id, for each class of near duplicates.
+
+    Texts without words are in no class; of these only repeated rows are dropped.
+    """
+    first = (_classes(docs, doc_id, text).filter(F.col("id").eqNullSafe(F.col("component_id")))
+             .groupBy(F.coalesce("component", "row").alias("class")).agg(F.min("row").alias("row")).select("row"))
+    rows = docs.select(_row_name(doc_id, text), F.struct("*").alias("doc"))
+    return _one_each(rows, first).select("doc.*")
