@@ -196,3 +196,21 @@ def test_report_batch_equals_single_reports(spark, data_root, out_dir):
             else:
                 want[(name, r.grp, None, None, float(r[field]))] += 1
     assert got == want
+
+
+def test_cooccurrence_gathers_few_words(spark, monkeypatch):
+    # Two sets of texts without a common word, so common words need not meet.
+    rows = [(f"{side}a {side}b {side}{i}",) for side in "xy" for i in range(300)]
+    df = spark.createDataFrame(rows, "body string")
+    gathered, collect = [], type(df).collect
+
+    def counted(self):
+        gathered.append(collect(self))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(df), "collect", counted)
+    result = an.word_cooccurrence(df, k=20)
+    assert max(map(len, gathered)) <= 21
+    got = [(r["w1"], r["w2"], r["n"]) for r in collect(result.orderBy("rnk"))]
+    pairs = Counter(p for (body,) in rows for p in combinations(sorted(body.split()), 2))
+    assert got == [(*p, n) for p, n in sorted(pairs.items(), key=lambda x: (-x[1], x[0]))[:20]]

@@ -439,10 +439,12 @@ def word_cooccurrence(df: DataFrame, k: int = 20, field: str = "body") -> DataFr
     common = [r[0] for r in found_in.orderBy(F.desc("df"), "term").limit(few).collect()]
     known = [r["n"] for r in among(common).orderBy(*order).limit(k).collect()]
     least = known[-1] if len(known) == k else 1
-    # Every such word is in at least ``least`` comments, which bounds their number
-    # by the words of all comments over that count.
-    words = [r[0] for r in found_in.filter(F.col("df") >= least).select("term").collect()]
-    return top_overall(among(words), k, order).select("w1", "w2", "n", "rnk")
+    # Where common words never meet, ``least`` is 1 and these are all words, so they
+    # stay a table.
+    words = found_in.filter(F.col("df") >= least).select("term")
+    kept = (docs.withColumn("doc", F.monotonically_increasing_id()).select("doc", F.explode("terms").alias("term"))
+            .join(words, "term", "left_semi").groupBy("doc").agg(F.array_sort(F.collect_list("term")).alias("terms")))
+    return top_overall(_pair_counts(kept), k, order).select("w1", "w2", "n", "rnk")
 
 
 def score_drift(df: DataFrame) -> DataFrame:
