@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadscope.llm import archives, chat, jaccard, language, mixing, neighbours, packing, quality, toxicity
+from threadscope.llm import (
+    alignment, archives, chat, exactdup, jaccard, language, mixing, neighbours, packing, quality, toxicity, whitening)
 from threadscope.llm.bpe import Tokenizer
-from threadscope.llm.tables import corpus_table
+from threadscope.llm.tables import corpus_table, written
 from threadscope.session import fresh_output_dir
 
 
@@ -91,3 +92,23 @@ def run_source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = docs.join(corpus_table(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
     mixed = mixing.mix_documents(docs, labelled)
     return mixed.select("doc_id", "source", "tokens", "shares", "rate", "copies")
+
+
+def run_embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along the four leading components of their distinct vectors."""
+    return whitening.by_component(whitening.whiten(corpus_table(spark, tables_dir, "embeddings")))
+
+
+def run_tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = alignment.aligned_texts(corpus_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    stored = written(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_texts")
+    return alignment.with_link_counts(stored)
+
+
+def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    found = exactdup.exact_duplicates(spark, f"{tables_dir.rstrip('/')}/documents.parquet")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"),
+                        "file", "row")
