@@ -85,12 +85,12 @@ def test_blocked_overlap_matches_brute_force(spark):
     assert got == want
 
 
-def test_blocked_cooccurrence_matches_brute_force(spark):
+def test_cooccurrence_matches_brute_force(spark):
     rnd = random.Random(9)
     words = [f"w{i}" for i in range(25)]
     bodies = [" ".join(rnd.choice(words) for _ in range(rnd.randrange(1, 30))) for _ in range(80)]
     df = _comments(spark, [dict(body=b) for b in bodies] + [dict(body=None)])
-    got = [tuple(r) for r in an.word_cooccurrence(df, k=20, block=4).collect()]
+    got = [tuple(r) for r in an.word_cooccurrence(df, k=20).collect()]
     pairs = Counter()
     for b in bodies:
         for p in combinations(sorted(set(b.split())), 2):
