@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from threadscope.llm.words import Numbered
 
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
+RUN = 100  # pieces that are encoded together
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # One space between two other characters, and white space that isn't such a space.
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -123,6 +124,8 @@ class TokenizerPair:
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
+        # A link is the first id times the second vocabulary's size, plus the second id.
+        self.link_type = "<u4" if len(self.bytes_a) * len(self.bytes_b) < 1 << 32 else "<u8"
         # A piece with a space after another character would reach over a cut.
         self.cuts = not any(re.search(b"[^ ] ", p) for p in self.bytes_b)
 
@@ -140,25 +143,64 @@ class TokenizerPair:
             return [text]
         return CUT.split(text) if WIDE.search(text) else text.split(" ")
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each piece after a space, which the piece model adds itself."""
-        encoded = self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)
-        return [e.ids for e in encoded], self.b.encode(pieces, num_threads=1)
-
-
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for x in lists for i in x), np.int64, int(counts.sum())), counts
-
-
-def _group_texts(ids: np.ndarray, groups: np.ndarray, n_groups: int) -> list[str]:
-    """The ids of each group in decimal, with commas."""
-    names = list(map(str, ids.tolist()))
-    ends = np.cumsum(np.bincount(groups, minlength=n_groups)).tolist()
-    return [",".join(names[a:b]) for a, b in zip([0, *ends], ends)]
-
-
-def align_block(pair: TokenizerPair, texts: list[str]) -> list[tuple[int, int, int, bytes, str]]:
+    def _keeps(self, ids_a: list[int], ids_b: list[int], text: str) -> bool:
+        """Whether both kinds of tokens hold exactly a space and the text."""
+        want = b" " + text.encode()
+        return (b"".join(map(self.bytes_a.__getitem__, ids_a)) == want
+                and b"".join(map(self.bytes_b.__getitem__, ids_b)) == want)
+
+    def _encode_all(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Ids of each text after a space, which the piece model adds itself."""
+        encoded = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
+        return list(zip((e.ids for e in encoded), self.b.encode(texts, num_threads=1)))
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of either kind, and which pieces have any: those that both
+        tokenizers keep byte by byte.
+
+        Pieces are encoded in runs, with the single spaces back between them; pieces
+        with white space at an end are encoded alone.
+        """
+        wide = [i for i, p in enumerate(pieces) if p.strip() != p]
+        starts = sorted({*range(0, len(pieces), RUN if self.cuts else 1), *wide, *(i + 1 for i in wide)} - {len(pieces)})
+        ends = [*starts[1:], len(pieces)]
+        runs = [" ".join(pieces[a:b]) for a, b in zip(starts, ends)] if pieces else []
+        kept, out = np.ones(len(pieces), bool), []
+        for a, b, run, ids in zip(starts, ends, runs, self._encode_all(runs)):
+            if self._keeps(*ids, run):
+                out.append(ids)
+                continue
+            for i, own in enumerate(self._encode_all(pieces[a:b]), a):
+                kept[i] = self._keeps(*own, pieces[i])
+                if kept[i]:
+                    out.append(own)
+        ids_a, ids_b = (np.array([i for ids in out for i in ids[side]], np.int64) for side in (0, 1))
+        return ids_a, ids_b, kept
+
+
+def decimals(numbers: np.ndarray, after: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The numbers in decimal, each followed by its character, and the end of each."""
+    powers = 10 ** np.arange(len(str(numbers.max(initial=0))))[::-1]
+    shown = np.c_[numbers[:, None] >= powers, np.ones(len(numbers), bool)]
+    shown[:, -2] = True
+    digits = np.c_[numbers[:, None] // powers % 10 + ord("0"), after].astype(np.uint8)
+    return digits[shown].tobytes(), np.cumsum(shown.sum(axis=1))
+
+
+def group_texts(ids_a: np.ndarray, ids_b: np.ndarray, found: Alignment) -> tuple[bytes, np.ndarray]:
+    """The groups in order, such as ``a1,a2|b1;a3|b2,b3;``, and the end of each."""
+    last_a, last_b = found.links.owners(), found.links.columns
+    place_a = np.arange(len(ids_a)) + np.r_[0, last_b + 1][found.groups_a]
+    place_b = np.arange(len(ids_b)) + (last_a + 1)[found.groups_b]
+    ids = np.empty(len(ids_a) + len(ids_b), np.int64)
+    ids[place_a], ids[place_b] = ids_a, ids_b
+    after = np.full(len(ids), ord(","))
+    after[place_a[last_a]], after[place_b[last_b]] = ord("|"), ord(";")
+    text, ends = decimals(ids, after)
+    return text, ends[place_b[last_b]]
+
+
+def align_block(pair: TokenizerPair, texts: list[str]) -> list[tuple[int, int, int, bytes, bytes]]:
     """For each text the numbers of A and B tokens and of groups, the linked id
     pairs and the groups as text.  Texts that a tokenizer doesn't keep byte by byte
     have no tokens."""
@@ -168,39 +210,35 @@ def align_block(pair: TokenizerPair, texts: list[str]) -> list[tuple[int, int, i
         keys = pair.pieces(text) if text else []
         owners.append(np.fromiter(map(number.__getitem__, keys), np.int64, len(keys)))
     pieces = list(number)
-    lists_a, lists_b = pair.encode(pieces) if pieces else ([], [])
-    kept = np.ones(len(pieces), bool)
-    for i, piece in enumerate(pieces):
-        want = b" " + piece.encode()
-        if (b"".join(map(pair.bytes_a.__getitem__, lists_a[i])) != want
-                or b"".join(map(pair.bytes_b.__getitem__, lists_b[i])) != want):
-            kept[i], lists_a[i], lists_b[i] = False, [], []
-    (ids_a, n_a), (ids_b, n_b) = _flat(lists_a), _flat(lists_b)
-    found = align(pair.sizes_a[ids_a], pair.sizes_b[ids_b])
-    left = found.links.owners()
-    links = ids_a[left] * len(pair.bytes_b) + ids_b[found.links.columns]
-    # Every piece ends in a link, so links and groups are dealt to pieces alike.
-    piece_of = np.repeat(np.arange(len(pieces)), n_a)
-    n_links = np.bincount(piece_of[left], minlength=len(pieces))
-    group_piece = np.zeros(int(found.groups_a.max(initial=-1)) + 1, np.int64)
-    group_piece[found.groups_a] = piece_of
-    n_groups = np.bincount(group_piece, minlength=len(pieces))
-    texts_of = [f"{a}|{b}" for a, b in zip(_group_texts(ids_a, found.groups_a, len(group_piece)),
-                                           _group_texts(ids_b, found.groups_b, len(group_piece)))]
-    group_ends = np.cumsum(n_groups).tolist()
-    piece_texts = [";".join(texts_of[a:b]) for a, b in zip([0, *group_ends], group_ends)]
-    link_starts = np.cumsum(n_links) - n_links
+    ids_a, ids_b, kept = pair.encode(pieces)
+    sizes_a, sizes_b = pair.sizes_a[ids_a], pair.sizes_b[ids_b]
+    found = align(sizes_a, sizes_b)
+    # Every piece ends in a link, which closes a group.
+    piece_ends = np.cumsum(np.where(kept, [1 + len(p.encode()) for p in pieces], 0))
+    n_a, n_b = (np.diff(np.r_[0, np.searchsorted(np.cumsum(s), piece_ends, "right")]) for s in (sizes_a, sizes_b))
+    last_a = found.links.owners()
+    links = (ids_a[last_a] * len(pair.bytes_b) + ids_b[found.links.columns]).astype(pair.link_type)
+    link_ends = np.searchsorted(np.cumsum(sizes_a)[last_a], piece_ends, "right")
+    n_links = np.diff(np.r_[0, link_ends])
+    text, group_ends = group_texts(ids_a, ids_b, found)
+    text_ends = np.r_[0, group_ends][link_ends].tolist()
+    piece_texts = [text[a:b] for a, b in zip([0, *text_ends], text_ends)]
     out = []
     for keys in owners:
         if not len(keys) or not kept[keys].all():
-            out.append((0, 0, 0, b"", ""))
+            out.append((0, 0, 0, b"", b""))
             continue
-        own = links[ranges(link_starts[keys], n_links[keys])]
-        out.append((int(n_a[keys].sum()), int(n_b[keys].sum()), int(n_groups[keys].sum()),
-                    own.astype("<i8").tobytes(), ";".join(map(piece_texts.__getitem__, keys.tolist()))))
+        own = links[ranges(link_ends[keys] - n_links[keys], n_links[keys])]
+        out.append((int(n_a[keys].sum()), int(n_b[keys].sum()), len(own), own.tobytes(),
+                    b"".join(map(piece_texts.__getitem__, keys.tolist()))[:-1]))
     return out
 
 
+def _paths(byte_level_path: str | None, piece_path: str | None) -> tuple[str, str]:
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    return byte_level_path or os.path.join(folder, BYTE_LEVEL), piece_path or os.path.join(folder, PIECES)
+
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, links binary, groups string"
 _pairs: dict[tuple[str, str], TokenizerPair] = {}
 
@@ -210,15 +248,13 @@ def aligned_texts(docs: DataFrame, byte_level_path: str | None = None, piece_pat
     """Tokens of every text under two tokenizers, and how they correspond.
 
     ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups.  ``links`` holds one
-    little-endian 64-bit number per pair of tokens that end together: the first id
-    times the size of the second vocabulary, plus the second id.  ``groups`` lists
+    number per pair of tokens that end together (``TokenizerPair.link_type``): the
+    first id times the size of the second vocabulary, plus the second id.  ``groups`` lists
     the ids of each group, such as ``a1,a2|b1;a3|b2,b3``.  A space is put before
     each text.  Null and empty texts, and texts that a tokenizer changes, have no
     tokens.  Repeated rows are aligned each on their own.
     """
-    folder = os.environ.get("TOKENIZER_DIR", "")
-    paths = (byte_level_path or os.path.join(folder, BYTE_LEVEL),
-             piece_path or os.path.join(folder, PIECES))
+    paths = _paths(byte_level_path, piece_path)
     names = [f.split()[0] for f in ALIGNED.split(", ")]
     types = [pa.int64()] * 4 + [pa.binary(), pa.string()]
 
@@ -245,7 +281,7 @@ def aligned_texts(docs: DataFrame, byte_level_path: str | None = None, piece_pat
     return docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).mapInArrow(run, ALIGNED)
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+def link_counts(aligned: DataFrame, link_type: str) -> DataFrame:
     """How often each pair of ids is linked in all texts: ``link`` and ``n``.
 
     Tokens that end together hold the same bytes as far as the shorter one goes, so
@@ -253,23 +289,24 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = np.frombuffer(b"".join(v.as_py() for v in batch["links"]), "<i8")
+            links = np.frombuffer(b"".join(v.as_py() for v in batch["links"]), link_type)
             found, n = np.unique(links, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["link", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n, pa.int64())], ["link", "n"])
 
     return aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
-def with_link_counts(aligned: DataFrame, piece_path: str | None = None) -> DataFrame:
+def with_link_counts(aligned: DataFrame, byte_level_path: str | None = None,
+                     piece_path: str | None = None) -> DataFrame:
     """``aligned``, a stored table, with ``n_links``, with ``n_best``, the links that
     are the most frequent one of their second id, and with ``count_sum``, the sum of
     all links' counts.
 
     The counts are broadcast; ``link_counts`` says why their number is bounded.
     """
-    piece_path = piece_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
-    n_pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path).get_piece_size()
-    counts = link_counts(aligned).toArrow().sort_by("link")
+    pair = TokenizerPair(*_paths(byte_level_path, piece_path))
+    link_type, n_pieces = pair.link_type, len(pair.bytes_b)
+    counts = link_counts(aligned, link_type).toArrow().sort_by("link")
     link, n = counts["link"].to_numpy(), counts["n"].to_numpy()
     highest = np.zeros(n_pieces, np.int64)
     np.maximum.at(highest, link % n_pieces, n)
@@ -280,7 +317,7 @@ def with_link_counts(aligned: DataFrame, piece_path: str | None = None) -> DataF
         for batch in batches:
             out = []
             for value in batch:
-                at = np.searchsorted(link, np.frombuffer(value.as_py() or b"", "<i8"))
+                at = np.searchsorted(link, np.frombuffer(value.as_py() or b"", link_type).astype(np.int64))
                 out.append({"n_links": len(at), "n_best": int(best[at].sum()), "count_sum": int(n[at].sum())})
             yield pa.array(out, pa.struct([(f, pa.int64()) for f in ("n_links", "n_best", "count_sum")]))
 
