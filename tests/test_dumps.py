@@ -28,7 +28,7 @@ def test_parse_matches_brute_force(spark, data_root, tables, out_dir):
     folder = f"{data_root}/{tables}"
     got = {(r.file_name, r.line_no): r.asDict()
            for r in dj.run_parse_comment_lines(spark, folder, out_dir).collect()}
-    rejects = spark.read.parquet(f"{out_dir}/rejects").collect()
+    rejects = dumps.read_by_status(spark, out_dir)[1].collect()
     rejected = Counter((r.file_name, r.line_no, r.reason) for r in rejects)
     lines = _lines(folder)
     want_good, want_rej = {}, Counter()

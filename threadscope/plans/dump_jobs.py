@@ -42,13 +42,10 @@ def result_lines_of(spark: SparkSession, tables_dir: str, folder: str) -> DataFr
 
 def run_parse_comment_lines(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Parse dump lines into the typed comment table (``out_dir/comments``,
-    Parquet) and set bad lines aside with a reason (``out_dir/rejects``)."""
+    """Parse dump lines into the typed comment table and set bad lines aside with
+    their reason, in one pass; ``dumps.read_by_status`` reads both from ``out_dir``."""
     path = _out(spark, out_dir, "parse_comment_lines")
-    good, rejects = dumps.parse_lines(lines_of(spark, tables_dir))
-    good.write.mode("overwrite").parquet(f"{path}/comments")
-    rejects.write.mode("overwrite").parquet(f"{path}/rejects")
-    return spark.read.parquet(f"{path}/comments")
+    return dumps.store_by_status(dumps.typed_lines(lines_of(spark, tables_dir)), path)[0]
 
 
 def run_bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +91,7 @@ def _skipped(spark: SparkSession, skipped: DataFrame, path: str) -> None:
 
 def _from_dumps_metric(spark, tables_dir, out_dir, job, strings, ints, compute, metric, dtype):
     path = _out(spark, out_dir, job)
-    kept, skipped = dumps.good_fields(lines_of(spark, tables_dir), strings, ints)
-    _skipped(spark, skipped, f"{path}/skipped")
+    kept, _ = dumps.store_by_status(dumps.needed_fields(lines_of(spark, tables_dir), strings, ints), f"{path}/lines")
     return publish_ranked(spark, compute(kept), f"{path}/report", metric, dtype)
 
 
@@ -135,8 +131,8 @@ def run_top_words_by_subreddit_from_dumps(spark: SparkSession, tables_dir: str,
                                           out_dir: str | None = None) -> DataFrame:
     """The flagship ranking straight from dump lines."""
     path = _out(spark, out_dir, "top_words_by_subreddit_from_dumps")
-    kept, skipped = dumps.good_fields(lines_of(spark, tables_dir), ["subreddit", "body"], [])
-    _skipped(spark, skipped, f"{path}/skipped")
+    lines = dumps.needed_fields(lines_of(spark, tables_dir), ["subreddit", "body"], [])
+    kept, _ = dumps.store_by_status(lines, f"{path}/lines")
     return publish_top_terms(spark, reports.top_words_by_subreddit(kept), f"{path}/report")
 
 
