@@ -8,10 +8,8 @@ parents that were never crawled.
 Both tree walks use *pointer doubling*: every node keeps a pointer to an
 ancestor and the distance to it, and each round replaces the pointer by the
 ancestor's own pointer, doubling the distance covered.  A chain of length
-``d`` is resolved in ``ceil(log2(d))`` rounds of one equi-join each, instead
-of ``d`` rounds of a level-by-level walk.  A round carries only the nodes that
-are still open, and the first round that finishes none leaves only loops, which
-get a NULL depth.  Each round is computed once (persisted) and saved with a
+``d`` is resolved in about ``log2(d)`` rounds instead of ``d`` rounds of a
+level-by-level walk.  Each round is computed once (persisted) and saved with a
 reliable ``checkpoint()`` in the shared checkpoint folder, which cuts the
 lineage and lets a lost executor's work be re-read rather than recomputed.
 
@@ -26,28 +24,23 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.grouping import require_columns
 from threadscope.operators.ranking import top_overall
-from threadscope.session import checkpoint_root
+from threadscope.session import fresh_output_dir
 
 NODE_FIELDS = ("parent_id", "link_id", "subreddit", "author", "created_utc")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Save ``df`` as a reliable checkpoint in the shared checkpoint folder
-    (lineage cut).  It is persisted while the checkpoint is written, so the
-    round is computed once rather than once for the count and again for the
-    checkpoint files."""
-    checkpoint_root(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as a table in the shared checkpoint folder.
+
+    Its size is then known, so Spark broadcasts it in joins once a round is small."""
+    path = fresh_output_dir(df.sparkSession, "thread_rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def thread_nodes(comments: DataFrame) -> DataFrame:
@@ -60,6 +53,76 @@ def thread_nodes(comments: DataFrame) -> DataFrame:
             .agg(*[F.min(c).alias(c) for c in NODE_FIELDS]))
 
 
+# A node's name; a node or missing name ``steps`` above it; its place, if known.
+CHAIN = ["name", "next", "steps", "root", "depth"]
+
+
+def follow_once(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """``links`` moved on from their ``next`` to where ``targets`` say that it leads,
+    with ``found`` telling which ones have a target.  Others stay as they are."""
+    t = targets.select(F.col("name").alias("next"), F.struct(*CHAIN[1:]).alias("t"))
+    found = F.col("t").isNotNull()
+    return links.join(t, "next", "left").select(
+        "name",
+        F.when(found, F.col("t.next")).otherwise(F.col("next")).alias("next"),
+        (F.col("steps") + F.coalesce("t.steps", F.lit(0))).alias("steps"),
+        F.coalesce("root", "t.root").alias("root"),
+        F.coalesce("depth", F.col("steps") + F.col("t.depth")).alias("depth"),
+        *[c for c in links.columns if c not in CHAIN],
+        found.alias("found"))
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Where the chain of every node leads.
+
+    ``links`` has the columns ``CHAIN``, one row per name, and any others.  Nodes
+    whose chain reaches a known place get their ``root`` and ``depth``.  For others
+    ``next`` becomes the missing name at the end of their chain, ``steps`` away, or
+    NULL if the chain ends without one or loops.
+
+    Nodes that no other points to wait until the end; they are most nodes.  Among the
+    rest, each round joins the open nodes with those that the round before finished,
+    then with one another, which doubles their steps.  So a finished node takes part
+    in one round only, and ``log2(depth)`` rounds suffice.
+    """
+    pointed_at = links.select(F.col("next").alias("name")).filter("name is not null").distinct()
+    flagged = cut_lineage(pointed_at.withColumn("inner", F.lit(True)).join(links.withColumn("node", F.lit(True)), "name", "full"))
+    columns = links.columns
+    inner, leaves = flagged.filter("inner and node").select(*columns), flagged.filter("inner is null").select(*columns)
+    # A missing name counts as a node whose chain ends at itself.
+    missing = flagged.filter("node is null").select("name", F.col("name").alias("next"), F.lit(0).cast("bigint").alias("steps"),
+                                                    "root", "depth")
+    waits = F.col("depth").isNull() & F.col("next").isNotNull()
+    finished = [inner.filter(~waits)]
+    fresh, pending = finished[0].select(*CHAIN).unionByName(missing), inner.filter(waits)
+    while True:
+        met = cut_lineage(follow_once(pending, fresh))
+        done = met.filter("found").select(*columns)
+        if done.isEmpty():
+            break  # chains have no gaps, so only loops are left, if anything
+        finished.append(done)
+        fresh = done.select(*CHAIN)
+        # A node whose target has just finished stays and finds that out in the next round.
+        others = met.filter("not found").select(*columns)
+        pending = follow_once(others, others.select(*CHAIN)).select(*columns)
+    loops = met.select(*columns).withColumn("next", F.lit(None).cast("string"))
+    placed = reduce(DataFrame.unionByName, finished, loops)
+    hung = follow_once(leaves.filter(waits), placed).select(*columns)
+    return reduce(DataFrame.unionByName, [placed, leaves.filter(~waits), hung])
+
+
+def reply_links(nodes: DataFrame) -> DataFrame:
+    """Every node as the start of a chain to its parent; top-level comments are placed."""
+    top = F.col("parent_id") == F.col("link_id")
+    return nodes.select(
+        "name",
+        F.when(top, F.lit(None)).otherwise(F.col("parent_id")).alias("next"),
+        F.lit(1).cast("bigint").alias("steps"),
+        F.when(top, F.col("name")).alias("root"),
+        F.when(top, F.lit(0)).cast("bigint").alias("depth"),
+        "link_id")
+
+
 def thread_positions(nodes: DataFrame) -> DataFrame:
     """``(name, link_id, root, depth)`` for every node.
 
@@ -67,45 +130,7 @@ def thread_positions(nodes: DataFrame) -> DataFrame:
     one; ``root`` is the depth-0 ancestor.  Both are NULL when the chain of
     parents reaches a missing parent or loops.
     """
-    top = F.col("parent_id") == F.col("link_id")
-    state = nodes.select(
-        "name",
-        "link_id",
-        F.when(top, F.col("name")).alias("root"),
-        F.when(top, F.lit(0)).otherwise(F.lit(None)).cast("bigint").alias("depth"),
-        # Unresolved nodes point at their parent, one step away.
-        F.when(top, F.lit(None)).otherwise(F.col("parent_id")).alias("anc"),
-        F.when(top, F.lit(None)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
-        # A top-level comment, or a missing link, is final from the start.
-        F.when(top | F.col("parent_id").isNull(), F.lit(True)).otherwise(F.lit(False)).alias("done"),
-    )
-    pending = _cut(state)
-    finished = [pending.filter("done")]
-    pending = pending.filter("not done")
-    while not pending.isEmpty():
-        known = reduce(DataFrame.unionByName, finished, pending)
-        target = known.select(F.col("name").alias("anc"), F.col("root").alias("a_root"),
-                              F.col("depth").alias("a_depth"), F.col("anc").alias("a_anc"),
-                              F.col("dist").alias("a_dist"), F.col("done").alias("a_done"),
-                              F.lit(True).alias("a_found"))
-        stepped = pending.join(target, "anc", "left")
-        resolved = F.col("a_found") & F.col("a_depth").isNotNull()
-        dead = F.col("a_found").isNull() | (F.col("a_done") & F.col("a_depth").isNull())
-        advanced = _cut(stepped.select(
-            "name", "link_id",
-            F.when(resolved, F.col("a_root")).alias("root"),
-            F.when(resolved, F.col("dist") + F.col("a_depth")).alias("depth"),
-            F.when(resolved | dead, F.lit(None)).otherwise(F.col("a_anc")).alias("anc"),
-            F.when(resolved | dead, F.lit(None))
-             .otherwise(F.col("dist") + F.col("a_dist")).cast("bigint").alias("dist"),
-            F.coalesce(resolved | dead, F.lit(False)).alias("done"),
-        ))
-        newly = advanced.filter("done")
-        pending = advanced.filter("not done")
-        if newly.isEmpty():
-            break  # chains have no gaps, so only loops are left
-        finished.append(newly)
-    return reduce(DataFrame.unionByName, finished, pending).select("name", "link_id", "root", "depth")
+    return follow_chains(reply_links(nodes)).select("name", "link_id", "root", "depth")
 
 
 def positioned_nodes(nodes: DataFrame) -> DataFrame:
@@ -129,7 +154,7 @@ def subtree_sizes(positioned: DataFrame) -> DataFrame:
     state = valid.select("name", "depth", parent.alias("jump"))
     children = (state.filter(F.col("jump").isNotNull())
                 .groupBy(F.col("jump").alias("name")).agg(F.count(F.lit(1)).alias("c")))
-    state = _cut(state.join(children, "name", "left")
+    state = cut_lineage(state.join(children, "name", "left")
                  .select("name", "depth", "jump", F.coalesce("c", F.lit(0)).alias("desc")))
     deepest = state.agg(F.max("depth")).first()[0] or 0
     # After round k every node counts its descendants up to distance 2^(k+1).
@@ -144,7 +169,7 @@ def subtree_sizes(positioned: DataFrame) -> DataFrame:
         moved = (summed.filter("jump is not null").join(nxt, "jump", "left")
                  .select("name", "depth", F.col("next_jump").alias("jump"), "desc"))
         width = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        state = _cut(summed.filter("jump is null").unionByName(moved).coalesce(width))
+        state = cut_lineage(summed.filter("jump is null").unionByName(moved).coalesce(width))
     return state.select("name", "depth", (F.col("desc") + 1).cast("bigint").alias("subtree_size"))
 
 
@@ -183,7 +208,8 @@ def max_depth(positioned: DataFrame) -> DataFrame:
         F.max("depth").alias("max_depth"))
 
 
-def _replies(nodes: DataFrame) -> DataFrame:
+def replies(nodes: DataFrame) -> DataFrame:
+    """Nodes that reply to another node, with that node's author and time."""
     parents = nodes.select(F.col("name").alias("parent_id"),
                            F.col("author").alias("parent_author"),
                            F.col("created_utc").alias("parent_created"))
@@ -193,7 +219,7 @@ def _replies(nodes: DataFrame) -> DataFrame:
 def reply_latency(nodes: DataFrame) -> DataFrame:
     """``(grp, n_replies, avg_latency, max_latency)``: seconds from a comment
     to each direct reply, per subreddit of the reply."""
-    pairs = (_replies(nodes)
+    pairs = (replies(nodes)
              .filter(F.col("parent_id").startswith("t1_")
                      & F.col("created_utc").isNotNull() & F.col("parent_created").isNotNull()
                      & F.col("subreddit").isNotNull())
@@ -208,7 +234,7 @@ def reply_latency(nodes: DataFrame) -> DataFrame:
 def top_reply_pairs(nodes: DataFrame, k: int = 20) -> DataFrame:
     """``(replier, parent_author, n, rnk)``: the ``k`` author pairs with the
     most direct replies."""
-    pairs = (_replies(nodes)
+    pairs = (replies(nodes)
              .filter(F.col("author").isNotNull() & F.col("parent_author").isNotNull())
              .groupBy(F.col("author").alias("replier"), "parent_author")
              .agg(F.count(F.lit(1)).alias("n")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.operators import threads as th
+from threadscope.operators.influence import author_influence
 from threadscope.plans.jobs import comments_of
 from threadscope.session import fresh_output_dir
 
@@ -76,3 +77,8 @@ def run_reply_latency_by_subreddit(spark: SparkSession, tables_dir: str) -> Data
 def run_top_reply_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty author pairs with the most direct replies."""
     return th.top_reply_pairs(_nodes(spark, tables_dir))
+
+
+def run_author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors by their standing in the network of who replies to whom."""
+    return author_influence(_nodes(spark, tables_dir))
