@@ -27,7 +27,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 NO_RANK = np.iinfo(np.int32).max
 SHIFT = 32
 # Texts are taken in slices of about this many characters, which bounds memory.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 1_000_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -134,20 +134,21 @@ class BytePairEncoder:
     A text is cut at its spaces into pieces, and only the distinct pieces of a
     list are split into words and merged.  A key is the piece after a space as
     a string, a piece without a space before it as a 1-tuple, or the id of a
-    special token.
+    special token.  Without ``special``, strings of special tokens are plain text.
     """
 
     # White space around a space belongs together with it, so texts that hold
     # such a run are cut into words first.
     RUN = re.compile(r"\s (?:\s|\Z)")
 
-    def __init__(self, table: BytePairTable):
+    def __init__(self, table: BytePairTable, special: bool = True):
         self.table = table
+        self.special = table.special if special else {}
         self.words = regex.compile(WORD_PATTERN)
 
     def _keys(self, text: str) -> list:
         t = self.table
-        if t.special_split is None or not any(s in text for s in t.special):
+        if not any(s in text for s in self.special):
             return self._plain_keys(text)
         out, at = [], 0
         for m in t.special_split.finditer(text):

@@ -121,7 +121,8 @@ def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] =
     measured = written(counted.select("*", *[
         F.when(F.col(b) > 0, F.col(a) / F.col(b)).alias(m) for m, (a, b, _) in MEASURES.items()]),
         "quality_measures")
-    limits = measure_limits(measured, groups, reach)
+    # As a stored table its size is known, so a small one is broadcast and texts stay in place.
+    limits = written(measure_limits(measured, groups, reach), "quality_limits")
     renamed = limits.select(*[F.col(g).alias(f"_{g}") for g in groups], *[f"max_{m}" for m in MEASURES])
     joined = measured.join(renamed, [measured[g].eqNullSafe(renamed[f"_{g}"]) for g in groups], "left")
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

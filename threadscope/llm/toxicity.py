@@ -29,7 +29,7 @@ DECAY = 0.5
 SPANS = [(i, j) for j in range(2, 6) for i in range(1, j)]
 CLASSES = 64  # letters are told apart by 64 classes, 0 being the word's edge
 MAX_JOINED = 24
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 
@@ -171,7 +171,9 @@ class ToxicityModel:
         adds the clean words that come out worst, also as landmarks.
         """
         labels = np.array(toxic, int)
-        bags = [sorted({w for t in set(text_words(x.lower())) for w in token_forms(t)}) for x in texts]
+        known: dict[str, str] = {}  # one object per word, however many texts hold it
+        bags = [sorted({known.setdefault(w, w) for t in set(text_words(x.lower())) for w in token_forms(t)})
+                for x in texts]
         clean = Counter(w for bag, label in zip(bags, labels) if not label for w in bag)
         positive = explaining_words([b for b, t in zip(bags, labels) if t], clean, (labels == 0).sum())
         if not positive or not clean:
@@ -205,13 +207,14 @@ class ToxicityModel:
                 at[at == len(codes)] = 0
                 hit = codes[at] == code
                 np.add.at(out, (owner[hit], at[hit]), weight)
-            return out / word_norms(some)[:, None]
+            out /= word_norms(some).astype(np.float32)[:, None]
+            return out
 
         basis = rows(marks)
         values, vectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
         good = values > 1e-6 * values.max()
         root = vectors[:, good] / np.sqrt(values[good])
-        x = np.vstack([(rows(words[i:i + 2000]) @ basis.T) @ root for i in range(0, len(words), 2000)])
+        x = np.vstack([(rows(words[i:i + 200]) @ basis.T) @ root for i in range(0, len(words), 200)])
         x = np.hstack([x, np.ones((len(x), 1))])
         balance = np.where(y > 0, np.sqrt((y < 0).sum() / max(1, (y > 0).sum())), 1.0)
         w = _solve_svm(x, y, balance, ridge)
@@ -222,7 +225,7 @@ class ToxicityModel:
     def _calibrate(self, texts: list[str], labels: np.ndarray) -> None:
         """Logistic fit of the labels on the texts' margins, with targets kept
         off 0 and 1 by the number of texts."""
-        margin = self.margins(texts)
+        margin = np.concatenate([self.margins(texts[i:i + 100]) for i in range(0, len(texts), 100)])
         n1, n0 = labels.sum(), (labels == 0).sum()
         target = np.where(labels == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
         x = np.c_[margin, np.ones(len(margin))]

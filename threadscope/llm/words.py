@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
