@@ -15,30 +15,37 @@ from threadscope.llm.tables import corpus_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return quality.judge_quality(docs, keep_text=True).filter("kept").select(*docs.columns)
+    """Documents that the quality rules keep; null, empty and short texts go."""
+    whole = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return quality.judge_quality(whole).filter("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic, null and empty texts among them."""
     model = toxicity.train_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity.toxicity_score(docs, model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near duplicates."""
+    """One document, that with the smallest id, of each class of near duplicates.
+
+    Null and blank texts are in no class and stay."""
     return jaccard.one_of_each_class(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of rarer languages more often."""
-    labelled = docs.join(corpus_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
-    mixed = mixing.mix_documents(docs, labelled, least_rate=1.0)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Every document at least once, those of rarer languages more often.
+
+    Null and empty texts count for no language and stay once."""
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", "lang")
+    labelled = whole.join(corpus_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    mixed = mixing.mix_documents(whole, labelled, least_rate=1.0)
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
+    """Token ids of every document, and whether they decode to its text; null and
+    empty texts have no ids."""
     tokenizer = Tokenizer(spark)
     encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
     return encoded.select(
