@@ -22,8 +22,8 @@ from threadscope.sources.sinks import read_tsv, write_tsv
 
 def publish_top_terms(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
     """Write ``(grp, term, n, rnk)`` and read it back with ``rnk`` renumbered
-    from the file (ties were already broken by term)."""
-    write_tsv(result.orderBy("grp", "rnk"), path, ["grp", "n", "term"], single_file=True)
+    from the file (ties were already broken by term).  A group has a few terms only."""
+    write_tsv(result.orderBy("grp", "rnk"), path, ["grp", "n", "term"], single_file=True, few_rows=True)
     return read_top_terms(spark, path)
 
 

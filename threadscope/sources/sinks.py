@@ -7,9 +7,12 @@ fails the write (inside the JVM) instead of being written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadscope.session import checkpoint_root
+
 _LAYOUT_BREAKERS = "[\t\r\n]"
 
 
@@ -27,16 +30,22 @@ def tsv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.concat_ws("\t", *[_field(df, c) for c in columns]).alias("value"))
 
 
-def write_tsv(df: DataFrame, path: str, columns: list[str], single_file: bool = False) -> None:
+def write_tsv(df: DataFrame, path: str, columns: list[str], single_file: bool = False,
+              few_rows: bool = False) -> None:
     """Replace ``path`` with tab-separated text of ``columns``.
 
-    ``single_file`` writes one file in the frame's order: the sorted
-    partitions are concatenated in order by a final single writing task, so
-    use it for reports whose size is bounded by the number of groups.
+    ``single_file`` writes one file in the frame's order.  The lines are first
+    sorted and saved in many tasks, each with its own range of them; the last
+    task only joins these parts in order.  With ``few_rows`` it sorts them itself.
     """
     lines = tsv_lines(df, columns)
-    if single_file:
+    if single_file and few_rows:
         lines = lines.coalesce(1)
+    elif single_file:
+        checkpoint_root(df.sparkSession)
+        sorted_lines = lines.persist(StorageLevel.MEMORY_AND_DISK)  # so that saving doesn't sort twice
+        lines = sorted_lines.checkpoint().coalesce(1)
+        sorted_lines.unpersist()
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
