@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from threadscope.functions.text import body_title, ngrams, token_array
 from threadscope.operators.aggregates import is_gilded, term_counts, vote_volume
 from threadscope.operators.grouping import require_columns, with_group
+from threadscope.operators.phrases import rows_with_phrases
 from threadscope.operators.ranking import top_k, top_overall
 
 TOP_K = 10
@@ -117,15 +118,15 @@ def title_keyword_score(df: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(keyword, has_keyword, n, avg_score)`` over comment titles (first
     lines) for each phrase in column ``term`` of ``keywords``.
 
-    Only titles that hold a phrase are joined with it; the others follow from
-    the totals of all titles.
+    Only titles that hold a phrase are joined with it, found by short runs of
+    characters; the others follow from the totals of all titles.
     """
     require_columns(df, "body", "score")
     phrases = keywords.select(F.col("term").alias("keyword")).filter("keyword is not null").distinct()
     titled = (df.filter(F.col("body").isNotNull() & F.col("score").isNotNull())
               .select(body_title("body").alias("title"), F.col("score").cast("decimal(38,0)").alias("score")))
     sums = [F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")]
-    found = titled.join(phrases, F.col("title").contains(F.col("keyword"))).groupBy("keyword").agg(*sums)
+    found = rows_with_phrases(titled, "title", phrases).groupBy("keyword").agg(*sums)
     total = titled.agg(F.count(F.lit(1)).alias("all_n"), F.sum("score").alias("all_s"))  # one row
     both = phrases.join(found, "keyword", "left").join(F.broadcast(total))
     n, s = F.coalesce("n", F.lit(0)), F.coalesce("s", F.lit(0))

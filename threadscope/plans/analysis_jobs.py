@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.operators import analyses as an
 from threadscope.operators import models
+from threadscope.operators import phrases
 from threadscope.plans.jobs import comments_of, keywords_of
 from threadscope.session import fresh_output_dir
 
@@ -215,3 +216,9 @@ def run_author_retention_by_cohort(spark: SparkSession, tables_dir: str) -> Data
 def run_distinctive_words_by_subreddit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words that set each subreddit apart from all others."""
     return an.distinctive_terms(comments_of(spark, tables_dir))
+
+
+def run_keyword_score_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score difference of comments with each listed phrase, with its range of certainty."""
+    return phrases.keyword_score_ranges(comments_of(spark, tables_dir), keywords_of(spark, tables_dir)
+                                        .withColumnRenamed("term", "keyword"))
