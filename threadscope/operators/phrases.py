@@ -1,6 +1,6 @@
 """Finding phrases of a list in texts, and what they do to scores.
 
-A text meets only those phrases whose rarest run of a few characters it holds.  So
+A text meets only those phrases of which it holds a certain run of a few characters, a rare one.  So
 the work follows the texts and the phrases found, not texts times phrases.
 """
 
@@ -15,6 +15,7 @@ from threadscope.operators.grouping import require_columns
 from threadscope.operators.threads import cut_lineage
 
 RUN = 4  # characters of a run; shorter phrases are runs themselves
+SHOWN = 0.01  # share of the texts that show how common runs are
 
 
 def _runs(text: str, size: int) -> Column:
@@ -36,13 +37,11 @@ def rows_with_phrases(df: DataFrame, text: str, phrases: DataFrame) -> DataFrame
         wanted.filter(size == n).select("keyword", F.explode(_runs("keyword", n)).alias("text_run")) for n in sizes])
     in_texts = F.explode(F.array_distinct(F.concat(*[_runs(text, n) for n in sizes]))).alias("text_run")
 
+    # A few texts show which runs are rare. That only saves work: any run of a phrase finds it.
     known = cut_lineage(of_phrases)
-    found = (df.select(in_texts).join(known.select("text_run").distinct(), "text_run")
-             .groupBy("text_run").agg(F.count(F.lit(1)).alias("n")))
-    rarest = known.join(found, "text_run", "left").groupBy("keyword").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "text_run")).alias("rarest"))
-    # A phrase with a run that no text holds is in no text.
-    keys = cut_lineage(rarest.filter("rarest.n > 0").select("rarest.text_run", "keyword"))
+    common = df.sample(SHOWN, seed=1).select(in_texts).groupBy("text_run").agg(F.count(F.lit(1)).alias("n"))
+    keys = cut_lineage(known.join(common, "text_run", "left").groupBy("keyword").agg(
+        F.min_by("text_run", F.struct(F.coalesce("n", F.lit(0)), -F.length("text_run"), "text_run")).alias("text_run")))
     return df.select("*", in_texts).join(keys, "text_run").filter(F.col(text).contains(F.col("keyword"))).drop("text_run")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadscope.operators import analyses as an
 from threadscope.operators import models
 from threadscope.operators import phrases
+from threadscope.operators.spreading import spreading_phrases
 from threadscope.plans.jobs import comments_of, keywords_of
 from threadscope.session import fresh_output_dir
 
@@ -222,3 +223,8 @@ def run_keyword_score_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score difference of comments with each listed phrase, with its range of certainty."""
     return phrases.keyword_score_ranges(comments_of(spark, tables_dir), keywords_of(spark, tables_dir)
                                         .withColumnRenamed("term", "keyword"))
+
+
+def run_repeated_phrases(spark: SparkSession, tables_dir: str, min_authors: int = 3) -> DataFrame:
+    """The longest phrases that at least ``min_authors`` authors use."""
+    return spreading_phrases(comments_of(spark, tables_dir), min_authors)
