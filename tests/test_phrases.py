@@ -14,9 +14,11 @@ def _found(spark, texts, phrases):
     return rows_with_phrases(df, "title", listed)
 
 
-def test_phrases_equal_a_plain_search(spark):
+@pytest.mark.parametrize("others", [0, 100])  # a short list and a long one
+def test_phrases_equal_a_plain_search(spark, others):
     texts = ["AMAZING! AMAZING!", "amazing!", "", None, "a\nb\r\nab", "x😀y😀z", "(.*)\\d$1", "Spread the word!", "abcab", "abcab"]
     phrases = ["AMAZING!", "a", "ab", "", None, "b\r\na", "😀y😀", "😀", ".*)\\", "the wor", "abcabc", "ab", "not in any"]
+    phrases += [f"other {i}" for i in range(others)]
     got = sorted((r["i"], r["keyword"]) for r in _found(spark, texts, phrases).collect())
     want = sorted((i, p) for i, t in enumerate(texts) for p in {p for p in phrases if p is not None} if t is not None and p in t)
     assert got == want

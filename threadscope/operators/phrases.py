@@ -1,7 +1,8 @@
 """Finding phrases of a list in texts, and what they do to scores.
 
-A text meets only those phrases of which it holds a certain run of a few characters, a rare one.  So
-the work follows the texts and the phrases found, not texts times phrases.
+A few phrases are looked for in every text.  With a longer list, a text meets only
+those phrases of which it holds a certain rare run of a few characters.  So the work
+follows the texts and the phrases found, not texts times phrases.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from threadscope.operators.grouping import require_columns
 from threadscope.operators.threads import cut_lineage
 
 RUN = 4  # characters of a run; shorter phrases are runs themselves
+SHORT_LIST = 50  # phrases that are faster to look for one by one
 SHOWN = 0.01  # share of the texts that show how common runs are
 
 
@@ -29,10 +31,14 @@ def rows_with_phrases(df: DataFrame, text: str, phrases: DataFrame) -> DataFrame
     An empty phrase is in every text; null texts and null phrases match nothing.
     """
     wanted = cut_lineage(phrases.select("keyword").filter("keyword is not null").distinct())
+    few = [r[0] for r in wanted.limit(SHORT_LIST + 1).collect()]
+    if not few:
+        return df.limit(0).withColumn("keyword", F.lit(None).cast("string"))
+    if len(few) <= SHORT_LIST:
+        held = F.array(*[F.when(F.col(text).contains(F.lit(p)), F.lit(p)) for p in few])
+        return df.select("*", F.explode(F.array_compact(held)).alias("keyword"))
     size = F.least(F.length("keyword"), F.lit(RUN))
     sizes = [r[0] for r in wanted.select(size).distinct().collect()]  # at most five numbers
-    if not sizes:
-        return df.limit(0).withColumn("keyword", F.lit(None).cast("string"))
     of_phrases = reduce(DataFrame.union, [
         wanted.filter(size == n).select("keyword", F.explode(_runs("keyword", n)).alias("text_run")) for n in sizes])
     in_texts = F.explode(F.array_distinct(F.concat(*[_runs(text, n) for n in sizes]))).alias("text_run")
