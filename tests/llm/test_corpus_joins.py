@@ -31,6 +31,16 @@ def test_neighbours_equal_brute_force(spark):
     assert 504 not in got
 
 
+def test_neighbours_are_the_same_over_many_small_cells(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(90, 4)))],
+                               "vec_id long, embedding array<double>")
+    search = lambda: sorted(neighbours.nearest_neighbours(df, df.filter("vec_id % 2 = 0"), k=3).collect())
+    whole = search()
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 40)  # about ten vectors
+    assert len(whole) == 45 * 3 and search() == whole
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     rng = random.Random(4)
     word = lambda: f"w{rng.randrange(10**6)}"
