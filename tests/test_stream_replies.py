@@ -4,7 +4,9 @@ import pytest
 
 from threadscope.plans.jobs import comments_of
 from threadscope.plans.thread_jobs import run_reply_latency_by_subreddit
-from threadscope.streaming.replies import latest_reply_latency, start_reply_latency
+from threadscope.sources.tables import COMMENT_SCHEMA
+from threadscope.streaming.jobs import read_stream
+from threadscope.streaming.replies import latest_reply_latency, reply_times, start_reply_latency
 
 from tablecheck import rows_of, same_rows
 
@@ -21,3 +23,9 @@ def test_stream_equals_batch_after_a_restart(spark, data_root, out_dir, tables):
                             max_files_per_trigger=1).awaitTermination()
     got = rows_of(latest_reply_latency(spark, f"{out_dir}/totals"))
     assert got and same_rows(got, rows_of(run_reply_latency_by_subreddit(spark, folder)))
+
+
+def test_reply_times_need_no_python_worker(spark, data_root, out_dir):
+    comments_of(spark, f"{data_root}/sf0.001").write.parquet(f"{out_dir}/source")
+    times = reply_times(read_stream(spark, f"{out_dir}/source", COMMENT_SCHEMA))
+    assert times.isStreaming and "Python" not in times._jdf.queryExecution().analyzed().toString()

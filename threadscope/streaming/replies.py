@@ -1,16 +1,16 @@
 """Reply times per subreddit, kept up to date while comments stream in.
 
 A comment and its replies meet under the comment's name, in whichever order they
-arrive: the query's state holds when the comment was posted and which replies to it
+arrive: a join of two streams keeps when each comment was posted and which replies
 were seen.  Nothing expires, as a parent may arrive months late.
 The state lives in RocksDB on the executors' disks and in the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.sources.tables import COMMENT_SCHEMA
 from threadscope.streaming.jobs import _batch_dir, _previous_batch, _start, newest_batch, read_stream
@@ -18,54 +18,14 @@ from threadscope.streaming.jobs import _batch_dir, _previous_batch, _start, newe
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _matcher() -> StatefulProcessor:
-    # Defined here so that it travels to the executors with the query.
-    class Matcher(StatefulProcessor):
-        """Tells the seconds from a comment to each of its replies, once per reply."""
-
-        def init(self, handle):
-            self.posted = handle.getValueState("posted", "created long")
-            self.replies = handle.getMapState("replies", "name string", "grp string, created long")
-
-        def handleInputRows(self, key, rows, timer_values):
-            posted = self.posted.get()[0] if self.posted.exists() else None
-            was_posted = posted is not None
-            for row in rows:
-                if row.reply is None:
-                    posted = row.created if posted is None else posted
-                    continue
-                name = (row.reply,)
-                known = tuple(self.replies.getValue(name)) if self.replies.containsKey(name) else None
-                grp, created = known or (None, None)
-                now = (row.grp if grp is None else grp, row.created if created is None else created)
-                if now != known:
-                    self.replies.updateValue(name, now)
-                    # Replies without a time or subreddit wait for a row that has them.
-                    if was_posted and None not in now:
-                        yield Row(grp=now[0], latency=now[1] - posted)
-            if posted is not None and not was_posted:
-                self.posted.update((posted,))
-                for _, (grp, created) in self.replies.iterator():
-                    if grp is not None and created is not None:
-                        yield Row(grp=grp, latency=created - posted)
-
-        def close(self):
-            pass
-
-    return Matcher()
-
-
 def reply_times(comments: DataFrame) -> DataFrame:
     """``(grp, latency)``: a stream with one row per reply whose parent is known."""
-    named = comments.filter("name is not null")
-    no_text = F.lit(None).cast("string")
-    as_parent = F.struct(F.col("name").alias("parent"), no_text.alias("reply"), no_text.alias("grp"),
-                         F.col("created_utc").alias("created"))
-    as_reply = F.struct(F.col("parent_id").alias("parent"), F.col("name").alias("reply"), F.col("subreddit").alias("grp"),
-                        F.col("created_utc").alias("created"))
-    roles = F.array_compact(F.array(as_parent, F.when(F.col("parent_id").startswith("t1_"), as_reply)))
-    return named.select(F.inline(roles)).groupBy("parent").transformWithState(
-        statefulProcessor=_matcher(), outputStructType="grp string, latency long", outputMode="Append", timeMode="None")
+    timed = comments.filter("name is not null and created_utc is not null")
+    posted = timed.select(F.col("name").alias("parent"), F.col("created_utc").alias("posted")).dropDuplicates(["parent"])
+    replies = (timed.filter(F.col("parent_id").startswith("t1_") & F.col("subreddit").isNotNull())
+               .select(F.col("parent_id").alias("parent"), "name", F.col("subreddit").alias("grp"), "created_utc")
+               .dropDuplicates(["parent", "name"]))
+    return replies.join(posted, "parent").select("grp", (F.col("created_utc") - F.col("posted")).alias("latency"))
 
 
 def start_reply_latency(spark: SparkSession, source: str, checkpoint_dir: str, out_dir: str,
