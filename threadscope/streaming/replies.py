@@ -20,10 +20,16 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def reply_times(comments: DataFrame) -> DataFrame:
     """``(grp, latency)``: a stream with one row per reply whose parent is known."""
-    timed = comments.filter("name is not null and created_utc is not null")
-    posted = timed.select(F.col("name").alias("parent"), F.col("created_utc").alias("posted")).dropDuplicates(["parent"])
-    replies = (timed.filter(F.col("parent_id").startswith("t1_") & F.col("subreddit").isNotNull())
-               .select(F.col("parent_id").alias("parent"), "name", F.col("subreddit").alias("grp"), "created_utc")
+    named = comments.filter("name is not null")
+    posted = (named.filter("created_utc is not null").select(F.col("name").alias("parent"), F.col("created_utc").alias("posted"))
+              .dropDuplicates(["parent"]))
+    rows = named.filter(F.col("parent_id").startswith("t1_")).select(
+        F.col("parent_id").alias("parent"), "name", F.col("subreddit").alias("grp"), "created_utc")
+    # Replies without a time or subreddit wait for a row that has them.
+    completed = (rows.filter("grp is not null and created_utc is null").select("parent", "name", "grp")
+                 .join(rows.filter("grp is null and created_utc is not null").select("parent", "name", "created_utc"),
+                       ["parent", "name"]))
+    replies = (rows.filter("grp is not null and created_utc is not null").unionByName(completed)
                .dropDuplicates(["parent", "name"]))
     return replies.join(posted, "parent").select("grp", (F.col("created_utc") - F.col("posted")).alias("latency"))
 
