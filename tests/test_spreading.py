@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pandas as pd
 
-from threadscope.operators.spreading import spreading_phrases
+from threadscope.operators.spreading import _frequent, spreading_phrases
 from threadscope.plans.jobs import comments_of
 
 
@@ -60,3 +60,9 @@ def test_comments(spark, data_root):
     table = pd.read_parquet(f"{folder}/comments.parquet", columns=["body", "author", "created_utc"])
     rows = [tuple(None if pd.isna(v) else v for v in r) for r in table.itertuples(index=False)]
     _same(spreading_phrases(comments_of(spark, folder)), rows)
+
+
+def test_only_runs_found_in_enough_texts_are_carried_on(spark):
+    texts = [(i, f"u{i}", f"x{i} a b c y{i}".split()) for i in range(3)]
+    got = _frequent(spark.createDataFrame(texts, "id long, author string, tokens array<string>"), 3, 3)
+    assert sorted(tuple(r) for r in got.collect()) == [(i, f"u{i}", f"x{i}", 1, "a b c") for i in range(3)]

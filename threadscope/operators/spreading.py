@@ -13,7 +13,7 @@ dropped, which leaves few places within copied passages but their starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.functions.text import ngrams, token_array
@@ -25,12 +25,26 @@ AHEAD = 128  # words that one step looks ahead
 PHRASE = ["first_id", "first_pos"]  # the first place of a phrase stands for it
 
 
+def _frequent(bodies: DataFrame, words: int, least: int) -> DataFrame:
+    """``(id, author, before, at, gram)``: runs of ``words`` tokens that may come in
+    ``least`` texts, ``at`` from 0, with the word before each ('' at the start).
+
+    Only a number for each run is shuffled.  Runs that share a number by chance are
+    told apart by whoever counts the runs that are left.
+    """
+    grams = ngrams("tokens", words)
+    coded = bodies.select("id", F.posexplode(F.transform(grams, lambda g: F.xxhash64(g))).alias("at", "code"))
+    alike = coded.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("code"))).filter(F.col("n") >= least)
+    kept = alike.groupBy("id").agg(F.collect_list("at").alias("places"))
+    texts = bodies.join(kept, "id").select("id", "author", "tokens", "places", grams.alias("grams"))
+    return texts.select("id", "author", F.inline(F.transform("places", lambda at: F.struct(
+        F.when(at > 0, F.get("tokens", at - 1)).otherwise("").alias("before"), at.alias("at"), F.get("grams", at).alias("gram")))))
+
+
 def _starts(bodies: DataFrame, words: int, min_authors: int) -> DataFrame:
     """Places ``(id, pos)`` of the shortest phrases, ``pos`` from 1, with their phrase."""
-    grams = bodies.select("id", "author", "tokens", F.posexplode(ngrams("tokens", words)).alias("at", "gram"))
-    before = F.coalesce(F.get("tokens", F.col("at") - 1), F.lit(""))
-    used = (grams.select("gram", "author", before.alias("before"))
-            .groupBy("gram", "author").agg(F.min("before").alias("low"), F.max("before").alias("high"))
+    grams = cut_lineage(_frequent(bodies, words, min_authors))
+    used = (grams.groupBy("gram", "author").agg(F.min("before").alias("low"), F.max("before").alias("high"))
             .groupBy("gram").agg(F.count(F.lit(1)).alias("authors"), F.min("low").alias("low"), F.max("high").alias("high")))
     kept = cut_lineage(used.filter((F.col("authors") >= min_authors) & ((F.col("low") == "") | (F.col("low") != F.col("high"))))
                        .select("gram"))
