@@ -45,10 +45,15 @@ def author_influence(nodes: DataFrame, damping: float = 0.85, tolerance: float =
     network = cut_lineage(reply_network(nodes))
     received = network.groupBy("author").agg(F.sum("n").alias("n_replies"), F.count(F.lit(1)).alias("n_repliers"))
     authors = network.select("author").union(network.select("replier")).distinct()
-    base = cut_lineage(authors.withColumn("value", F.lit(1.0)))
+    # The steps pass on numbers, which take less room than names.
+    names = cut_lineage(authors.select(F.col("author").alias("name"), F.monotonically_increasing_id().alias("author")))
+    base = names.select("author", F.lit(1.0).alias("value"))
     sent = network.groupBy("replier").agg(F.sum("n").alias("sent"))
-    shares = cut_lineage(network.join(sent, "replier").select(
-        "replier", "author", (F.col("n") * damping / F.col("sent")).alias("share")))
+    numbered = lambda c: names.select(F.col("name").alias(c), F.col("author").alias(f"{c}_id"))
+    shares = cut_lineage(
+        network.join(sent, "replier").join(numbered("replier"), "replier").join(numbered("author"), "author")
+        .select(F.col("replier_id").alias("replier"), F.col("author_id").alias("author"),
+                (F.col("n") * damping / F.col("sent")).alias("share")))
     values, total = base, float(base.count())
     left = damping ** BLOCK / (1 - damping ** BLOCK)
     while True:
@@ -59,7 +64,7 @@ def author_influence(nodes: DataFrame, damping: float = 0.85, tolerance: float =
         # Every value is at least 1, so this bounds each relative error.
         if (total - before) * left <= tolerance:
             break
-    return (values.select("author", (F.col("value") / total).alias("influence"))
+    return (values.join(names, "author").select(F.col("name").alias("author"), (F.col("value") / total).alias("influence"))
             .join(received, "author", "left")
             .select("author", "influence", F.coalesce("n_replies", F.lit(0)).alias("n_replies"),
                     F.coalesce("n_repliers", F.lit(0)).alias("n_repliers")))
