@@ -3,6 +3,7 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
+from threadscope.operators import analyses as an
 from threadscope.plans import analysis_jobs as aj
 from threadscope.plans import analysis_sql as sql
 from threadscope.plans import dump_jobs as dj
@@ -60,3 +61,11 @@ def test_job_matches_reference_sql(spark, data_root, tables, job, reference):
     got = rows_of(job(spark, folder))
     want = duck(folder).execute(reference).fetchall()
     assert same_rows(got, want)
+
+
+@pytest.mark.parametrize("common,listed", [(40, 500), (2, 500), (2, 1)])
+def test_word_pairs_do_not_depend_on_how_many_words_are_listed(spark, monkeypatch, common, listed):
+    monkeypatch.setattr(an, "COMMON_WORDS", common)
+    monkeypatch.setattr(an, "LISTED_WORDS", listed)
+    df = spark.createDataFrame([(t,) for t in ["a b c", "B a", "d e", "e d", "e d a", None, ""]], "body string")
+    assert [tuple(r) for r in an.word_cooccurrence(df, k=2).orderBy("rnk").collect()] == [("d", "e", 3, 1), ("a", "b", 2, 2)]

@@ -21,8 +21,11 @@ from threadscope.operators.aggregates import is_gilded, term_counts, vote_volume
 from threadscope.operators.grouping import require_columns, with_group
 from threadscope.operators.phrases import rows_with_phrases
 from threadscope.operators.ranking import top_k, top_overall
+from threadscope.operators.threads import cut_lineage
 
 TOP_K = 10
+COMMON_WORDS = 40  # whose pairs show how common a pair must be
+LISTED_WORDS = 500  # that are looked for in each text without a join
 
 
 def utc_date(seconds: str) -> Column:
@@ -422,30 +425,37 @@ def word_cooccurrence(df: DataFrame, k: int = 20, field: str = "body") -> DataFr
     """``(w1, w2, n, rnk)``: the ``k`` word pairs found together in the most
     comments.
 
-    The pairs of the few commonest words are counted first.  Their ``k``-th count
-    is a lower bound, and words in fewer comments than that cannot be in the
-    result, so only the remaining words are paired, within each comment.
+    The pairs of the commonest words are counted first.  Their ``k``-th count is a
+    lower bound, and words in fewer comments than that cannot be in the result, so
+    only the remaining words are paired, within each comment.
     """
     require_columns(df, field)
-    docs = (df.filter(F.col(field).isNotNull())
-            .select(F.array_sort(F.array_distinct(token_array(field))).alias("terms")))
-    found_in = docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Stored, as finding the words takes longer than counting their pairs.
+    docs = cut_lineage(df.filter(F.col(field).isNotNull())
+                       .select(F.sort_array(F.array_distinct(token_array(field))).alias("terms")))
+    found_in = cut_lineage(docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df")))
 
     def among(words: list[str]) -> DataFrame:
         chosen = F.lit(words) if words else F.array().cast("array<string>")
-        return _pair_counts(docs.select(F.array_sort(F.array_intersect("terms", chosen)).alias("terms")))
+        return _pair_counts(docs.select(F.sort_array(F.array_intersect("terms", chosen)).alias("terms")))
 
     order = [F.col("n").desc(), F.col("w1").asc(), F.col("w2").asc()]
-    few = math.ceil((1 + math.sqrt(1 + 8 * k)) / 2)  # words with at least k pairs
+    few = max(COMMON_WORDS, math.ceil((1 + math.sqrt(1 + 8 * k)) / 2))  # words with at least k pairs
     common = [r[0] for r in found_in.orderBy(F.desc("df"), "term").limit(few).collect()]
-    known = [r["n"] for r in among(common).orderBy(*order).limit(k).collect()]
+    pairs = cut_lineage(among(common))
+    known = [r["n"] for r in pairs.orderBy(*order).limit(k).collect()]
     least = known[-1] if len(known) == k else 1
-    # Where common words never meet, ``least`` is 1 and these are all words, so they
-    # stay a table.
     words = found_in.filter(F.col("df") >= least).select("term")
-    kept = (docs.withColumn("doc", F.monotonically_increasing_id()).select("doc", F.explode("terms").alias("term"))
-            .join(words, "term", "left_semi").groupBy("doc").agg(F.array_sort(F.collect_list("term")).alias("terms")))
-    return top_overall(_pair_counts(kept), k, order).select("w1", "w2", "n", "rnk")
+    listed = [r[0] for r in words.limit(LISTED_WORDS + 1).collect()]
+    if len(listed) <= LISTED_WORDS and set(listed) <= set(common):
+        counts = pairs
+    elif len(listed) <= LISTED_WORDS:
+        counts = among(listed)
+    else:  # common words hardly ever meet, so these may be all words and stay a table
+        kept = (docs.withColumn("doc", F.monotonically_increasing_id()).select("doc", F.explode("terms").alias("term"))
+                .join(words, "term", "left_semi").groupBy("doc").agg(F.sort_array(F.collect_list("term")).alias("terms")))
+        counts = _pair_counts(kept)
+    return top_overall(counts, k, order).select("w1", "w2", "n", "rnk")
 
 
 def score_drift(df: DataFrame) -> DataFrame:
