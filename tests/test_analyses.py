@@ -69,3 +69,16 @@ def test_word_pairs_do_not_depend_on_how_many_words_are_listed(spark, monkeypatc
     monkeypatch.setattr(an, "LISTED_WORDS", listed)
     df = spark.createDataFrame([(t,) for t in ["a b c", "B a", "d e", "e d", "e d a", None, ""]], "body string")
     assert [tuple(r) for r in an.word_cooccurrence(df, k=2).orderBy("rnk").collect()] == [("d", "e", 3, 1), ("a", "b", 2, 2)]
+
+
+@pytest.mark.parametrize("job", [
+    an.comment_tokens,
+])
+def test_many_texts_are_dealt_out_to_small_tasks(spark, monkeypatch, job):
+    rows = [(str(i), "s", f"a b c d e{i % 3}") for i in range(60)]
+    df = spark.createDataFrame(rows, "id string, subreddit string, body string").coalesce(1)
+    whole = sorted(job(df).collect())
+    monkeypatch.setattr(an, "TEXTS_A_TASK", 5)
+    spread = job(df)
+    assert "Repartition 12" in spread._jdf.queryExecution().analyzed().toString()
+    assert sorted(spread.collect()) == whole

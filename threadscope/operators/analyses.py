@@ -24,6 +24,7 @@ from threadscope.operators.ranking import top_k, top_overall
 from threadscope.operators.threads import cut_lineage
 
 TOP_K = 10
+TEXTS_A_TASK = 200_000
 COMMON_WORDS = 40  # whose pairs show how common a pair must be
 LISTED_WORDS = 500  # that are looked for in each text without a join
 
@@ -36,6 +37,15 @@ def utc_date(seconds: str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def in_small_tasks(df: DataFrame) -> DataFrame:
+    """The rows of texts dealt out so that no task gets many more than ``TEXTS_A_TASK``.
+
+    A task holds or sorts what it makes of its texts, which is many times their size.
+    """
+    tasks = math.ceil(df.count() / TEXTS_A_TASK)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else df
+
+
 def ngram_counts(df: DataFrame, field: str, n: int, by: str) -> DataFrame:
     """``(grp, term, n)``: occurrences of each run of ``n`` tokens of ``field``."""
     require_columns(df, field)
@@ -55,7 +65,7 @@ def comment_tokens(df: DataFrame, field: str = "body") -> DataFrame:
     """``(id, subreddit, pos, term)``: one row per token occurrence, ``pos``
     counting from 1 within its text."""
     require_columns(df, field, "id", "subreddit")
-    return df.select(
+    return in_small_tasks(df.select("id", "subreddit", field)).select(
         "id", "subreddit",
         F.posexplode(token_array(field)).alias("pos", "term"),
     ).select("id", "subreddit", (F.col("pos") + 1).cast("bigint").alias("pos"), "term")
