@@ -50,7 +50,7 @@ def ngram_counts(df: DataFrame, field: str, n: int, by: str) -> DataFrame:
     """``(grp, term, n)``: occurrences of each run of ``n`` tokens of ``field``."""
     require_columns(df, field)
     needed = [field] if by in ("*", field) else [field, by]
-    grouped = with_group(df.select(*needed), by)
+    grouped = with_group(in_small_tasks(df.select(*needed)), by)
     tokens = grouped.select("grp", token_array(field).alias("tokens"))  # once per text
     grams = tokens.select("grp", F.explode(ngrams(F.col("tokens"), n)).alias("term"))
     return grams.groupBy("grp", "term").agg(F.count(F.lit(1)).alias("n"))
