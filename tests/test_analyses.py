@@ -75,6 +75,7 @@ def test_word_pairs_do_not_depend_on_how_many_words_are_listed(spark, monkeypatc
     an.comment_tokens,
     lambda df: an.ngram_counts(df, "body", 4, "*"),
     lambda df: an.ngram_counts(df, "body", 3, "*"),
+    lambda df: an.ngram_counts(df, "body", 3, "subreddit"),
 ])
 def test_many_texts_are_dealt_out_to_small_tasks(spark, monkeypatch, job):
     rows = [(str(i), "s", f"a b c d e{i % 3}") for i in range(60)]
