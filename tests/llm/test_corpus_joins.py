@@ -4,6 +4,7 @@ import hashlib
 import io
 import itertools
 import random
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from threadscope.llm import archives, chat, jaccard, neighbours
+from threadscope.llm import archives, chat, jaccard, neighbours, shingles
 
 
 def test_neighbours_equal_brute_force(spark):
@@ -140,3 +141,17 @@ def test_conversations_read_back(spark):
         assert got[c]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
         assert got[c]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
     assert got[0]["in_order"] and not got[50]["in_order"] and not got[51]["in_order"]
+
+
+def test_shingles_of_long_lists_of_texts_take_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randrange(900))).encode() for _ in range(1000)]
+    texts[10:13] = [b"", b" ", b"one two"]
+    alone = [shingles.shingle_sets([t])[0] for t in texts]
+    tracemalloc.start()
+    together = shingles.shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(alone, together, strict=True))
+    assert shingles.shingle_sets([]) == []
+    assert peak < 20 * sum(map(len, texts))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 5
+# Texts are hashed in slices of about this many bytes, as each byte takes some 60 in memory.
+HASHED_BYTES = 200_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _rng = np.random.default_rng(20240607)
@@ -22,6 +24,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z as a-z, and the number of words of each text."""
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    cuts = np.flatnonzero(np.diff(ends // HASHED_BYTES)) + 1
+    parts = [_slice_hashes(texts[a:b]) for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(texts)])]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _slice_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(texts).lower() + b" ", np.uint8)
     space = _SPACE[data]
     starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
