@@ -85,3 +85,12 @@ def test_many_texts_are_dealt_out_to_small_tasks(spark, monkeypatch, job):
     spread = job(df)
     assert "Repartition 12" in spread._jdf.queryExecution().analyzed().toString()
     assert sorted(spread.collect()) == whole
+
+
+@pytest.mark.parametrize("by", ["*"])
+def test_counts_of_many_texts_are_spread_beyond_the_shuffle_partitions(spark, monkeypatch, by):
+    df = spark.createDataFrame([("s", f"a b c d e{i}") for i in range(60)], "subreddit string, body string")
+    monkeypatch.setattr(an, "TEXTS_A_TASK", 5)
+    counts = an.ngram_counts(df, "body", 3, by)
+    assert counts.rdd.getNumPartitions() == 12 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.term: r.n for r in counts.collect()} == {"a b c": 60, "b c d": 60} | {f"c d e{i}": 1 for i in range(60)}

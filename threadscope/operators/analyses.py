@@ -37,22 +37,34 @@ def utc_date(seconds: str) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
-def in_small_tasks(df: DataFrame) -> DataFrame:
+def tasks_for(df: DataFrame) -> int:
+    """Tasks among which the texts of ``df`` are ``TEXTS_A_TASK`` each at most."""
+    return math.ceil(df.count() / TEXTS_A_TASK)
+
+
+def in_small_tasks(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows of texts dealt out so that no task gets many more than ``TEXTS_A_TASK``.
 
     A task holds or sorts what it makes of its texts, which is many times their size.
     """
-    tasks = math.ceil(df.count() / TEXTS_A_TASK)
+    tasks = tasks_for(df) if tasks is None else tasks
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else df
 
 
 def ngram_counts(df: DataFrame, field: str, n: int, by: str) -> DataFrame:
-    """``(grp, term, n)``: occurrences of each run of ``n`` tokens of ``field``."""
+    """``(grp, term, n)``: occurrences of each run of ``n`` tokens of ``field``.
+
+    Most runs are rare, so the counts are nearly as many as the words.  Where the
+    session's shuffle partitions are too few for them, they get as many as the texts.
+    """
     require_columns(df, field)
     needed = [field] if by in ("*", field) else [field, by]
-    grouped = with_group(in_small_tasks(df.select(*needed)), by)
+    tasks = tasks_for(df)
+    grouped = with_group(in_small_tasks(df.select(*needed), tasks), by)
     tokens = grouped.select("grp", token_array(field).alias("tokens"))  # once per text
     grams = tokens.select("grp", F.explode(ngrams(F.col("tokens"), n)).alias("term"))
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        grams = grams.repartition(tasks, "term")  # also parts the pairs of group and run
     return grams.groupBy("grp", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
