@@ -87,7 +87,7 @@ def test_many_texts_are_dealt_out_to_small_tasks(spark, monkeypatch, job):
     assert sorted(spread.collect()) == whole
 
 
-@pytest.mark.parametrize("by", ["*"])
+@pytest.mark.parametrize("by", ["*", "subreddit"])
 def test_counts_of_many_texts_are_spread_beyond_the_shuffle_partitions(spark, monkeypatch, by):
     df = spark.createDataFrame([("s", f"a b c d e{i}") for i in range(60)], "subreddit string, body string")
     monkeypatch.setattr(an, "TEXTS_A_TASK", 5)
