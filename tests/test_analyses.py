@@ -94,3 +94,7 @@ def test_counts_of_many_texts_are_spread_beyond_the_shuffle_partitions(spark, mo
     counts = an.ngram_counts(df, "body", 3, by)
     assert counts.rdd.getNumPartitions() == 12 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {r.term: r.n for r in counts.collect()} == {"a b c": 60, "b c d": 60} | {f"c d e{i}": 1 for i in range(60)}
+
+
+def test_a_task_gets_fifty_thousand_texts_at_most(spark):
+    assert [an.tasks_for(spark.range(n)) for n in (0, 50_000, 50_001, 200_000)] == [0, 1, 2, 4]

@@ -24,7 +24,7 @@ from threadscope.operators.ranking import top_k, top_overall
 from threadscope.operators.threads import cut_lineage
 
 TOP_K = 10
-TEXTS_A_TASK = 200_000
+TEXTS_A_TASK = 50_000  # counting their runs of three words takes up to some 540 MB
 COMMON_WORDS = 40  # whose pairs show how common a pair must be
 LISTED_WORDS = 500  # that are looked for in each text without a join
 
