@@ -46,11 +46,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text; null and
     empty texts have no ids."""
-    tokenizer = Tokenizer(spark)
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
+    encoded = docs.select("*", Tokenizer(spark).encode_and_decode("text").alias("tokens_of_text"))
     return encoded.select(
-        "doc_id", "lang", "source", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), "token_ids",
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("decodes"))
+        "doc_id", "lang", "source", F.expr("octet_length(tokens_of_text.ids) div 4").alias("n_tokens"),
+        F.col("tokens_of_text.ids").alias("token_ids"),
+        (F.col("tokens_of_text.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [

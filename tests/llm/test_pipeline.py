@@ -75,6 +75,15 @@ def test_every_stage_takes_effect_on_whole_rows(spark, tables):
     assert len(tokens) == len(_documents()) and all(r["decodes"] for r in tokens)
 
 
+def test_texts_are_encoded_and_decoded_by_one_python_worker_a_task(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    encoded = corpus_pipeline.encode_texts(spark, docs, tables)
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    tokenizer = corpus_pipeline.Tokenizer(spark)
+    apart = docs.select("doc_id", tokenizer.encode("text").alias("token_ids"))
+    assert _rows(encoded.select("doc_id", "token_ids")) == _rows(apart)
+
+
 def test_stages_take_an_empty_table(spark, tables):
     none = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -70,6 +70,11 @@ class BytePairTable:
             regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
             if self.special else None)
 
+    def text_of(self, ids: bytes) -> str:
+        """The text of little-endian unsigned 32-bit ids."""
+        pieces = map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())
+        return b"".join(pieces).decode("utf-8", "replace")
+
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = (left << SHIFT) | right
         at = np.searchsorted(self.keys, key)
@@ -239,10 +244,27 @@ class Tokenizer:
         shared = self._table
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            piece = shared.value.pieces.__getitem__
             for batch in batches:
-                yield pa.array([
-                    b"".join(map(piece, np.frombuffer(v.as_py() or b"", "<u4").tolist()))
-                    .decode("utf-8", "replace") for v in batch], pa.string())
+                yield pa.array([shared.value.text_of(v.as_py() or b"") for v in batch], pa.string())
 
         return F.arrow_udf(run, "string")(ids)
+
+    def encode_and_decode(self, text: str | Column) -> Column:
+        """A struct of a text's ``ids``, as ``encode`` gives them, and what ``decode``
+        makes of these (``decoded``).
+
+        Two columns, one for each way, would take two Python workers in every task,
+        which the executor then keeps.
+        """
+        shared = self._table
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = BytePairEncoder(shared.value)
+            for batch in batches:
+                for block in _sliced(batch):
+                    found = [ids.tobytes() for ids in encoder.encode(block)]
+                    yield pa.StructArray.from_arrays(
+                        [pa.array(found, pa.binary()), pa.array(map(shared.value.text_of, found), pa.string())],
+                        ["ids", "decoded"])
+
+        return F.arrow_udf(run, "ids binary, decoded string")(text)
